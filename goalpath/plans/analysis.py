@@ -19,6 +19,7 @@ from goalpath.functions.text import prepare_attributes
 from goalpath.operators import cohort as C
 from goalpath.operators import features as FT
 from goalpath.operators import scoring as S
+from goalpath.storage import cut_lineage
 from goalpath.schema import CURVE_COLUMNS, DEFAULT_MIN_SIGNIFICANCE, DEFAULT_TOP_K, EVENT_COLUMNS, METRIC_COLUMNS
 
 DRIVER_COLUMNS = [
@@ -95,7 +96,12 @@ class Analysis:
     # ---- features ---------------------------------------------------------
     @cached_property
     def counts(self) -> DataFrame:
-        return FT.user_event_counts(self.kept)
+        """The count table, materialised once in the shared folder.
+
+        Every feature, scoring and drill-down branch starts from it; keeping
+        it avoids re-running the cohort join for each branch.
+        """
+        return cut_lineage(FT.user_event_counts(self.kept))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -154,7 +160,8 @@ class Analysis:
 
     @cached_property
     def top(self) -> DataFrame:
-        return S.top_features(self.run_summary, self.min_significance, self.k)
+        """The top-k list, materialised: at most ``k`` rows per merchant."""
+        return cut_lineage(S.top_features(self.run_summary, self.min_significance, self.k))
 
     @cached_property
     def top_keys(self) -> DataFrame:

@@ -13,10 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalpath.operators import cohort as C
+from goalpath.operators import drilldown as D
 from goalpath.operators import features as FT
-from goalpath.operators import scoring as S
+from goalpath.operators import reporting as RP
+from goalpath.operators import visits as V
+from goalpath.functions import agents as UA
+from goalpath.functions import links as L
+from goalpath.functions.previews import element_preview
+from goalpath.functions.text import clean_attributes as clean_text
+from goalpath.functions.text import normalize_events as normalize_text
+from goalpath.functions.text import prepare_attributes
+from goalpath.functions.times import wall_clock
+from goalpath.schema import EVENT_COLUMNS
+from goalpath.sources import pixel as PX
+from goalpath.sources import visit_files as VF
 from goalpath.plans.analysis import DRIVER_COLUMNS, Analysis, RunSpec
-from goalpath.schema import CURVE_COLUMNS, EVENT_COLUMNS
+from goalpath.schema import CURVE_COLUMNS
 from goalpath.storage import read_table
 
 EXAMPLE_RUN = RunSpec(
@@ -170,8 +182,208 @@ def drivers_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def curve_columns() -> list[str]:
-    return list(CURVE_COLUMNS)
+# ---- drill-downs ---------------------------------------------------------------
+CLICKS = {"etype": "click"}
+ADD_TO_CART_BUTTON = {"element": "button", "name_attr": "add_to_cart"}
+BUTTON = {"element": "button"}
+INSPECTED_VISITOR = "5179943271351949714"
 
 
+def match_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = D.match_attributes(example_analysis(spark, data_dir).drill_events, ADD_TO_CART_BUTTON)
+    return rows.select("uid", "log_time", "hc", "url", "element", "name_attr", "css_class", "element_txt")
 
+
+def match_features(spark: SparkSession, data_dir: str, max_rank: int = 20) -> DataFrame:
+    """Events and visitors matched by each of the top driver keys."""
+    a = example_analysis(spark, data_dir)
+    keys = a.top.where(F.col("rank") <= max_rank).select("merchant", "rank", "feature")
+    matched = D.match_feature_keys(a.drill_events, keys, ["merchant", "rank", "feature"])
+    agg = matched.groupBy("merchant", "rank", "feature").agg(
+        F.count(F.lit(1)).alias("matching_events"), F.countDistinct("uid").alias("matching_users")
+    )
+    return keys.join(agg, ["merchant", "rank", "feature"], "left").select(
+        "rank", "feature",
+        F.coalesce("matching_events", F.lit(0)).cast("bigint").alias("matching_events"),
+        F.coalesce("matching_users", F.lit(0)).cast("bigint").alias("matching_users"),
+    )
+
+
+def event_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.event_breakdown(example_analysis(spark, data_dir).drill_events, CLICKS)
+
+
+def user_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.user_breakdown(example_analysis(spark, data_dir).drill_events, CLICKS)
+
+
+def recommendation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.recommendation_examples(example_analysis(spark, data_dir).drill_events, CLICKS)
+
+
+def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.user_timeline(example_analysis(spark, data_dir).segment_events, INSPECTED_VISITOR)
+
+
+def quadrant_users_hit(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = example_analysis(spark, data_dir)
+    return _single(D.quadrant_users_hit(a.counts, a.cohort, BUTTON, 2))
+
+
+def quadrant_users_miss(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = example_analysis(spark, data_dir)
+    return _single(D.quadrant_users_miss(a.counts, a.cohort, BUTTON, 2))
+
+
+# ---- report shaping --------------------------------------------------------------
+def metric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.metric_ranges(example_analysis(spark, data_dir).drivers)
+
+
+def curve_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = example_analysis(spark, data_dir)
+    return _single(RP.curve_series(a.top, a.top_curves.drop("rank")))
+
+
+def filter_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    drivers = example_analysis(spark, data_dir).drivers
+    kept = RP.filter_drivers(drivers, {"mcc": [(-1.0, -0.05), (0.05, 1.0)]}, {"num_users": 10})
+    return kept.select("position", "rank", "feature", "mcc", "num_users", "scaled_mcc")
+
+
+def correlation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    drivers = example_analysis(spark, data_dir).drivers
+    return RP.correlation_bands(drivers).select("rank", "feature", "mcc", "strength", "heat_class")
+
+
+# ---- visits and paths ------------------------------------------------------------
+def assign_hit_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.assign_hit_counter(visit_events(spark, data_dir)).select(
+        "merchant", "uid", "log_time", "etype", "url", "derived_hc"
+    )
+
+
+def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.sessionize(visit_events(spark, data_dir)).select(
+        "merchant", "uid", "log_time", "url", "visit_no", "visit_start", "visit_start_hc", "landing_url"
+    )
+
+
+def transition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.transition_graph(visit_events(spark, data_dir))
+
+
+def exit_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit rates over exported transition files."""
+    edges = read_table(spark, data_dir, "transitions").distinct()
+    return V.exit_rates(edges, []).select("position", "url", "event", "exits", "num_source", "exit_rate")
+
+
+def exit_rates_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    edges = V.transition_graph(visit_events(spark, data_dir))
+    return V.exit_rates(edges, ["merchant"]).select(
+        "position", "merchant", "url", "event", "exits", "num_source", "exit_rate"
+    )
+
+
+def next_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = visit_events(spark, data_dir).where(F.col("merchant") == EXAMPLE_RUN.merchant)
+    return V.next_events(events, {"name_attr": "add_to_cart"})
+
+
+
+# ---- event clean-up and enrichment -----------------------------------------------
+def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize_text(visit_events(spark, data_dir).select(*EVENT_COLUMNS))
+
+
+def clean_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_text(visit_events(spark, data_dir).select(*EVENT_COLUMNS))
+
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct event rows with the number of copies of each."""
+    return visit_events(spark, data_dir).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = visit_events(spark, data_dir)
+    site = L.origin(F.col("url"))
+    return ev.select(
+        "merchant", "uid", "log_time", "url", site.alias("origin"),
+        "href", L.resolve_against_origin(F.col("href"), site).alias("href_abs"),
+        "img_src", L.resolve_against_origin(F.col("img_src"), site).alias("img_src_abs"),
+    )
+
+
+def referrer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    refs = visit_events(spark, data_dir).where(F.col("referrer").isNotNull()).select("referrer").distinct()
+    h = L.host(F.col("referrer"))
+    return refs.select("referrer", h.alias("host"), L.base_domain(h).alias("base_domain"))
+
+
+def classify_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    agents = visit_events(spark, data_dir).select("user_agent").distinct()
+    ua = F.col("user_agent")
+    return agents.select(
+        "user_agent", UA.browser(ua).alias("browser"), UA.browser_version(ua).alias("version"),
+        UA.operating_system(ua).alias("os"),
+    )
+
+
+def element_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Escaped HTML preview of every distinct clicked element, per merchant and site origin."""
+    ev = prepare_attributes(visit_events(spark, data_dir).select(*EVENT_COLUMNS)).where(F.col("element").isNotNull())
+    keys = ["element", "element_txt", "css_class", "href", "img_src", "label", "name_attr", "input_type"]
+    grouped = ev.groupBy("merchant", L.origin(F.col("url")).alias("origin"), *keys).agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    return grouped.withColumn("preview", element_preview(
+        F.col("element"), F.col("element_txt"), F.col("css_class"), F.col("href"), F.col("img_src"),
+        F.col("label"), F.col("name_attr"), F.col("input_type"), F.col("origin"),
+    ))
+
+
+def defuse_login_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    urls = visit_events(spark, data_dir).where(F.col("url").contains("loginkey")).select("url").distinct()
+    return urls.select("url", L.defuse_login_key(F.col("url")).alias("safe_url"))
+
+
+def format_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    times = visit_events(spark, data_dir).select("log_time").distinct()
+    return times.select("log_time", wall_clock(F.col("log_time")).alias("shown"))
+
+
+# ---- visit files and pixel hits --------------------------------------------------
+def load_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VF.load_visit_files(read_table(spark, data_dir, "visit_file_lines"), read_table(spark, data_dir, "merchants"))
+
+
+def fill_visit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded visit-file rows completed with derived hit counters and visits."""
+    loaded = load_visit_files(spark, data_dir)
+    return V.fill_visit_fields(loaded).select(
+        "file_name", "line_no", "uid", "log_time", "url", "hc_filled", "visit_no", "visit_start",
+        "landing_url", "derived_hc",
+    )
+
+
+def decoded_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PX.decode_pixel_hits(read_table(spark, data_dir, "pixel_hits"), read_table(spark, data_dir, "merchants"))
+
+
+def decode_pixel_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decoded_hits(spark, data_dir)
+
+
+def decode_visitor_cookies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PX.decode_visitor_cookies(read_table(spark, data_dir, "pixel_hits"))
+
+
+def legacy_uid_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    hits = read_table(spark, data_dir, "pixel_hits")
+    return PX.legacy_uid_links(decoded_hits(spark, data_dir), PX.decode_visitor_cookies(hits))
+
+
+def conversion_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PX.conversion_orders(decoded_hits(spark, data_dir))
