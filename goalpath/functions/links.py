@@ -37,7 +37,7 @@ def remove_dot_segments(path: Column) -> Column:
         .when(s == "..", F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))))
         .otherwise(F.concat(acc, F.array(s))),
     )
-    last = F.element_at(segs, -1)
+    last = F.try_element_at(segs, F.lit(-1))
     trailing = F.when(last.isin(".", "..") & (F.size(folded) > 0), F.lit("/")).otherwise(F.lit(""))
     return F.concat(F.lit("/"), F.array_join(folded, "/"), trailing)
 
@@ -86,8 +86,8 @@ def base_domain(host_col: Column) -> Column:
     """
     labels = F.split(host_col, r"\.")
     n = F.size(labels)
-    last = F.element_at(labels, -1)
-    prev = F.element_at(labels, F.greatest(n - 1, F.lit(1)))
+    last = F.try_element_at(labels, F.lit(-1))
+    prev = F.try_element_at(labels, F.greatest(n - 1, F.lit(1)))
     three = (F.length(last) <= 2) & (F.length(prev) <= 3) & (n >= 3)
     take = F.when(three, 3).otherwise(2)
     return F.when(host_col.isNull(), None).when(n <= 2, host_col).otherwise(

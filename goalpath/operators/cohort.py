@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from goalpath.schema import EVENT_COLUMNS
 
 VISITOR = ["merchant", "uid"]
+# Per-row flags of the segment and goal predicates, evaluated on raw values.
+SEGMENT_FLAG = "_in_segment_row"
+GOAL_FLAG = "_goal_row"
 
 
 def predicate(sql_or_column: str | Column) -> Column:
@@ -91,7 +94,7 @@ def kept_events(events: DataFrame, cohort_df: DataFrame) -> DataFrame:
 def non_converter_events(events: DataFrame, cohort_df: DataFrame) -> DataFrame:
     """Every row of every non-converter, unchanged."""
     others = cohort_df.where(~F.col("converted")).select(*VISITOR)
-    return events.join(others, VISITOR, "left_semi")
+    return events.join(others, VISITOR, "left_semi").select(*EVENT_COLUMNS)
 
 
 def pre_conversion_events(events: DataFrame, cohort_df: DataFrame) -> DataFrame:
@@ -99,7 +102,7 @@ def pre_conversion_events(events: DataFrame, cohort_df: DataFrame) -> DataFrame:
     conv = cohort_df.where("converted").select(*VISITOR, "conv_time")
     return events.join(conv, VISITOR, "inner").where(
         F.col("log_time") <= F.col("conv_time")
-    ).select(*events.columns)
+    ).select(*EVENT_COLUMNS)
 
 
 def segment_events(kept: DataFrame) -> DataFrame:

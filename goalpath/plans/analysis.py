@@ -59,12 +59,17 @@ class Analysis:
     # ---- cohort -----------------------------------------------------------
     @cached_property
     def events(self) -> DataFrame:
-        """The run's raw rows with a visitor id."""
-        return C.scoped_events(self.raw_events.select(*EVENT_COLUMNS), self.merchant)
+        """The run's raw rows with a visitor id, each with its segment and goal flags."""
+        flagged = self.raw_events.select(
+            *EVENT_COLUMNS,
+            C.predicate(self.segment).alias(C.SEGMENT_FLAG),
+            C.predicate(self.goal).alias(C.GOAL_FLAG),
+        )
+        return C.scoped_events(flagged, self.merchant)
 
     @cached_property
     def labels(self) -> DataFrame:
-        return C.visitor_labels(self.events, self.segment, self.goal)
+        return C.visitor_labels(self.events, F.col(C.SEGMENT_FLAG), F.col(C.GOAL_FLAG))
 
     @cached_property
     def cohort(self) -> DataFrame:

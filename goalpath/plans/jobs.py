@@ -25,7 +25,11 @@ from goalpath.functions.text import normalize_events as normalize_text
 from goalpath.functions.text import prepare_attributes
 from goalpath.functions.times import wall_clock
 from goalpath.schema import EVENT_COLUMNS
+from goalpath.operators import pages as PG
+from goalpath.plans.requests import serve_requests
 from goalpath.sources import pixel as PX
+from goalpath.sources import reports as REP
+from goalpath.storage import join_path, new_run_dir, workspace_root
 from goalpath.sources import visit_files as VF
 from goalpath.plans.analysis import DRIVER_COLUMNS, Analysis, RunSpec
 from goalpath.schema import CURVE_COLUMNS
@@ -387,3 +391,105 @@ def legacy_uid_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return PX.conversion_orders(decoded_hits(spark, data_dir))
+
+
+# ---- stored pages ------------------------------------------------------------------
+def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.page_metadata(read_table(spark, data_dir, "merchant_pages"))
+
+
+def extract_page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.extract_page_elements(read_table(spark, data_dir, "merchant_pages"))
+
+
+def page_element_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver scores of the example run overlaid on that merchant's stored pages."""
+    pages = read_table(spark, data_dir, "merchant_pages").where(F.col("merchant") == EXAMPLE_RUN.merchant)
+    elements = PG.extract_page_elements(pages)
+    return PG.page_element_scores(elements, example_analysis(spark, data_dir).drivers)
+
+
+# ---- workspaces and reports ---------------------------------------------------------
+ANALYST = "jo.kim@ops"
+
+
+def _workspace_tables(a: Analysis) -> dict[str, DataFrame]:
+    return {
+        "cohort": a.cohort.select("merchant", "uid", "converted", "conv_time"),
+        "counts": a.counts,
+        "events": a.segment_events,
+    }
+
+
+def save_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persist the example run's cohort, counts and events in the analyst's workspace."""
+    return REP.save_analysis(_workspace_tables(example_analysis(spark, data_dir)), workspace_root(spark), ANALYST)
+
+
+def _summary(a: Analysis, spec: RunSpec) -> DataFrame:
+    return a.summary.select(
+        "merchant", F.lit(spec.segment).alias("segment"), F.lit(spec.goal).alias("goal"),
+        "total_users", "users_considered", "success_users",
+    )
+
+
+def _export(spark: SparkSession, data_dir: str) -> tuple[Analysis, str, DataFrame]:
+    a = example_analysis(spark, data_dir)
+    path = new_run_dir(spark, "report")
+    written = REP.export_report(_summary(a, EXAMPLE_RUN), a.drivers.select(*DRIVER_COLUMNS), a.top_curves, path)
+    return a, path, written
+
+
+def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _export(spark, data_dir)[2]
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the example run's report, read it back and check the curves round-trip."""
+    a, path, _ = _export(spark, data_dir)
+    drivers_schema = a.drivers.select(*DRIVER_COLUMNS).schema
+    summary, drivers, curves = REP.load_report(spark, path, drivers_schema)
+    expected = a.top_curves.select("rank", *CURVE_COLUMNS)
+    if curves.select("rank", *CURVE_COLUMNS).exceptAll(expected).limit(1).count() or \
+            expected.exceptAll(curves.select("rank", *CURVE_COLUMNS)).limit(1).count():
+        raise RuntimeError(f"curves read back from {path} differ from those written")
+    return drivers
+
+
+def export_all_significant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every positively correlated significant feature's whole curve, with no top-k."""
+    curves = export_all_significant_curves(spark, data_dir)
+    path = join_path(new_run_dir(spark, "export-all"), "curves")
+    curves.repartition("feature").sortWithinPartitions("feature", "i").write.mode("overwrite").parquet(path)
+    return spark.read.schema(curves.schema).parquet(path)
+
+
+# ---- request queue and whole-merchant runs -----------------------------------------
+def drivers_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serve_requests(
+        read_table(spark, data_dir, "analysis_requests"), visit_events(spark, data_dir),
+        read_table(spark, data_dir, "merchants"), workspace_root(spark),
+    ).select("request_id", "username", "merchant", "status", "total_users", "users_considered",
+             "success_users", "drivers")
+
+
+def beacon_events(spark: SparkSession, data_dir: str, merchant: str = EXAMPLE_RUN.merchant) -> DataFrame:
+    """Decoded pixel hits of one merchant as event rows, with cookie hit counters and visits."""
+    hits = read_table(spark, data_dir, "pixel_hits")
+    decoded = decoded_hits(spark, data_dir).where((F.col("merchant") == merchant) & F.col("uid").isNotNull())
+    cookies = PX.decode_visitor_cookies(hits).select("hit_id", F.col("cookie_hc").alias("hc"))
+    events = decoded.join(cookies, "hit_id", "left")
+    visits = V.sessionize(events)
+    filled = visits.withColumns({
+        "start_time": F.col("visit_start"),
+        "visit_id": F.col("visit_no"),
+        "start_hc": F.col("visit_start_hc"),
+        "ref_domain": F.lit(None).cast("string"),
+        "time_period": F.lit(None).cast("string"),
+    })
+    return filled.select(*EVENT_COLUMNS)
+
+
+def beacon_conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = Analysis.from_spec(beacon_events(spark, data_dir), EXAMPLE_RUN)
+    return a.drivers.select(*DRIVER_COLUMNS)
