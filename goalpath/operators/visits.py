@@ -40,12 +40,11 @@ def node_event(fields: list[str] = NODE_FIELDS) -> Column:
     return F.concat(F.lit('"'), F.concat_ws(KEY_SEPARATOR, *pairs), F.lit('"'))
 
 
-def transition_graph(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Weighted edges between consecutive events of a visit, plus an exit edge per visit.
+def visit_edges(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """One edge per event: to the next event of its visit, or to the exit node.
 
     Exact repeated rows count once; attributes are normalised and cleaned;
-    visits follow the inactivity-gap rule.  ``num_source`` is the number of
-    events at the source node.
+    visits follow the inactivity-gap rule.
     """
     rows = prepare_attributes(events.where(F.col("uid").isNotNull()).select(*EVENT_COLUMNS).distinct())
     rows = rows.select(*VISITOR, "log_time", "hc", "url", node_event().alias("event"))
@@ -53,17 +52,32 @@ def transition_graph(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
     visits = assign_visits(rows, VISITOR, gap_ms, tie)
     linked = next_in_order(visits, ["_visit_gid", "url", "event"])
     same = F.coalesce(F.col("next__visit_gid") == F.col("_visit_gid"), F.lit(False))
-    edges = linked.select(
-        "merchant",
+    return linked.select(
+        *VISITOR,
         F.col("url").alias("url1"), F.col("event").alias("event1"),
         F.when(same, F.col("next_url")).otherwise(F.lit(EXIT_NODE)).alias("url2"),
         F.when(same, F.col("next_event")).otherwise(F.lit(EXIT_NODE)).alias("event2"),
     )
-    counted = edges.groupBy("merchant", "url1", "event1", "url2", "event2").agg(
-        F.count(F.lit(1)).alias("num_pairs")
-    )
+
+
+EDGE = ["merchant", "url1", "event1", "url2", "event2"]
+
+
+def edge_table(weighted: DataFrame, weight: str | None = None) -> DataFrame:
+    """Sum edge weights and add ``num_source``, the events counted at the source node."""
+    w = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counted = weighted.groupBy(*EDGE).agg(w.cast("bigint").alias("num_pairs"))
     node = Window.partitionBy("merchant", "url1", "event1")
-    return counted.withColumn("num_source", F.sum("num_pairs").over(node))
+    return counted.withColumn("num_source", F.sum("num_pairs").over(node).cast("bigint"))
+
+
+def transition_graph(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Weighted page-event transition graph of consecutive events within visits.
+
+    ``num_source`` sums the edges leaving a node, so it equals the number of
+    events at that node; all ``num_pairs`` sum to the event count.
+    """
+    return edge_table(visit_edges(events, gap_ms))
 
 
 def exit_rates(edges: DataFrame, keys: list[str], min_source: int = 100, limit: int = 2000) -> DataFrame:

@@ -28,6 +28,9 @@ from goalpath.schema import EVENT_COLUMNS
 from goalpath.operators import pages as PG
 from goalpath.plans.requests import serve_requests
 from goalpath.sources import pixel as PX
+from goalpath.streaming import cohort as SC
+from goalpath.streaming import graph as SG
+from goalpath.streaming import ingest as SI
 from goalpath.sources import reports as REP
 from goalpath.storage import join_path, new_run_dir, workspace_root
 from goalpath.sources import visit_files as VF
@@ -493,3 +496,45 @@ def beacon_events(spark: SparkSession, data_dir: str, merchant: str = EXAMPLE_RU
 def beacon_conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     a = Analysis.from_spec(beacon_events(spark, data_dir), EXAMPLE_RUN)
     return a.drivers.select(*DRIVER_COLUMNS)
+
+
+# ---- streams -----------------------------------------------------------------------
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def ingest_visit_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the visit-file lines in ``data_dir`` into a new event table; return its rows."""
+    run = new_run_dir(spark, "visit-stream")
+    lines = SI.parquet_stream(spark, data_dir, SI.LINE_SCHEMA, "visit_file_lines.parquet")
+    merchants = read_table(spark, data_dir, "merchants")
+    _run_to_end(SI.ingest_visit_files(lines, merchants, join_path(run, "sink"), join_path(run, "checkpoint")))
+    return spark.read.parquet(join_path(run, "sink", "events")).select(*VF.LOADED_COLUMNS)
+
+
+def ingest_pixel_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pixel hits in ``data_dir`` through the decoder into a new sink; return it."""
+    run = new_run_dir(spark, "pixel-stream")
+    hits = SI.parquet_stream(spark, data_dir, SI.HIT_SCHEMA, "pixel_hits.parquet")
+    merchants = read_table(spark, data_dir, "merchants")
+    _run_to_end(SI.ingest_pixel_hits(hits, merchants, join_path(run, "sink"), join_path(run, "checkpoint")))
+    return spark.read.parquet(join_path(run, "sink"))
+
+
+def cohort_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "cohort-stream")
+    events = SI.parquet_stream(spark, data_dir, visit_events(spark, data_dir).schema, "visit_events.parquet")
+    sink = join_path(run, "summary")
+    _run_to_end(SC.cohort_summary_stream(events, EXAMPLE_RUN.merchant, EXAMPLE_RUN.segment, EXAMPLE_RUN.goal,
+                                         sink, join_path(run, "checkpoint")))
+    return spark.read.parquet(sink).select("merchant", "total_users", "users_considered", "success_users")
+
+
+def transition_graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "graph-stream")
+    events = SI.parquet_stream(spark, data_dir, visit_events(spark, data_dir).schema, "visit_events.parquet")
+    sink = join_path(run, "graph")
+    _run_to_end(SG.transition_graph_stream(events, sink, join_path(run, "checkpoint")))
+    return SG.current_graph(spark, sink)
