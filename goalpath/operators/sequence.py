@@ -27,7 +27,7 @@ def sorted_with_ids(df: DataFrame, order: list[Column]) -> DataFrame:
         PID: F.spark_partition_id(),
         MID: F.monotonically_increasing_id(),
     })
-    return cut_lineage(tagged)
+    return cut_lineage(tagged, "sorted")
 
 
 def _local_index() -> Column:

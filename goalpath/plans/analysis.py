@@ -106,7 +106,7 @@ class Analysis:
         Every feature, scoring and drill-down branch starts from it; keeping
         it avoids re-running the cohort join for each branch.
         """
-        return cut_lineage(FT.user_event_counts(self.kept))
+        return cut_lineage(FT.user_event_counts(self.kept), "counts")
 
     @cached_property
     def features(self) -> DataFrame:
@@ -166,7 +166,7 @@ class Analysis:
     @cached_property
     def top(self) -> DataFrame:
         """The top-k list, materialised: at most ``k`` rows per merchant."""
-        return cut_lineage(S.top_features(self.run_summary, self.min_significance, self.k))
+        return cut_lineage(S.top_features(self.run_summary, self.min_significance, self.k), "top")
 
     @cached_property
     def top_keys(self) -> DataFrame:

@@ -68,11 +68,15 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, kind: str = "table") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where later steps read the same rows in several passes and must see
-    identical partitions, even if executors are lost and tasks re-run.
+    identical values, even if executors are lost and tasks re-run.  Unlike an
+    RDD checkpoint, the rows are computed once, and later reads prune columns
+    and push filters into the scan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, kind)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
