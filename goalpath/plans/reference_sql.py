@@ -9,7 +9,7 @@ execution path.
 
 from __future__ import annotations
 
-from goalpath.schema import COUNT_FIELDS, FEATURE_FIELDS, NORMALIZED_FIELDS
+from goalpath.schema import COUNT_FIELDS, EVENT_COLUMNS, FEATURE_FIELDS, NORMALIZED_FIELDS, STRING_EVENT_COLUMNS
 
 _WS = "' ' || chr(9) || chr(10) || chr(13)"
 
@@ -223,3 +223,278 @@ SELECT t.rank, t.feature, t.i, t.tp, t.fp, t.tn, t.fn, t.mcc, t.significance, t.
        jr.ave_clicks_rank, ex.pixel_url
 FROM top t LEFT JOIN side s USING (feature) LEFT JOIN jr USING (feature) LEFT JOIN ex USING (feature)
 """
+
+
+# ---- event sets, drill-downs and clean-up --------------------------------------------
+_EVENT_LIST = ", ".join(EVENT_COLUMNS)
+_PREP_27 = ", ".join(
+    _prepared(c) if c in NORMALIZED_FIELDS else c for c in EVENT_COLUMNS
+)
+_DRILL_CTES = f""",
+seg_events AS (SELECT DISTINCT {_EVENT_LIST} FROM kept),
+drill AS (SELECT {_PREP_27} FROM seg_events)
+"""
+
+SEGMENT_EVENTS_SQL = RUN_CTES + _DRILL_CTES + "SELECT * FROM seg_events"
+
+NON_CONVERTER_EVENTS_SQL = RUN_CTES + f"""
+SELECT {", ".join("ev." + c for c in EVENT_COLUMNS)} FROM ev JOIN coh USING (uid) WHERE NOT coh.converted
+"""
+
+PRE_CONVERSION_EVENTS_SQL = RUN_CTES + f"""
+SELECT {", ".join("ev." + c for c in EVENT_COLUMNS)} FROM ev JOIN coh USING (uid)
+WHERE coh.converted AND ev.log_time <= coh.conv_time
+"""
+
+MATCH_ATTRIBUTES_SQL = RUN_CTES + _DRILL_CTES + """
+SELECT uid, log_time, hc, url, element, name_attr, css_class, element_txt FROM drill
+WHERE element = 'button' AND name_attr = 'add_to_cart'
+"""
+
+_BREAKDOWN = ["url", "css_class", "element", "element_txt", "label", "img_src", "name_attr", "href", "input_type"]
+EVENT_BREAKDOWN_SQL = RUN_CTES + _DRILL_CTES + f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY events DESC, {", ".join(c + " ASC NULLS LAST" for c in _BREAKDOWN)})::INTEGER
+           AS position, {", ".join(_BREAKDOWN)}, events
+  FROM (SELECT {", ".join(_BREAKDOWN)}, count(*) AS events FROM drill WHERE etype = 'click' GROUP BY ALL)
+) WHERE position <= 1000
+"""
+
+_USER_BREAKDOWN = ["uid", "url", "css_class", "element", "element_txt", "label", "img_src", "name_attr"]
+USER_BREAKDOWN_SQL = RUN_CTES + _DRILL_CTES + f"""
+SELECT {", ".join(_USER_BREAKDOWN)}, count(*) AS events FROM drill WHERE etype = 'click' GROUP BY ALL
+"""
+
+_TIMELINE = ["log_time", "visit_id", "url", "css_class", "element", "element_txt", "label", "img_src", "name_attr",
+             "referrer"]
+USER_TIMELINE_SQL = RUN_CTES + _DRILL_CTES + f"""
+SELECT row_number() OVER (ORDER BY log_time ASC NULLS LAST, hc ASC NULLS LAST,
+         {", ".join(c + " ASC NULLS LAST" for c in _TIMELINE[1:])}) AS position, {", ".join(_TIMELINE)}
+FROM seg_events WHERE uid = '5179943271351949714'
+"""
+
+_QUADRANT_CTES = """,
+msum AS (SELECT uid, sum(cnt) AS m FROM counts WHERE element = 'button' GROUP BY uid),
+quad AS (
+  SELECT coh.uid, coh.converted, coalesce(msum.m, 0)::BIGINT AS cnt, coalesce(msum.m, 0) >= 2 AS hit
+  FROM coh LEFT JOIN msum USING (uid)
+)
+"""
+QUADRANT_USERS_HIT_SQL = RUN_CTES + _QUADRANT_CTES + """
+SELECT CASE WHEN converted THEN 'tp' ELSE 'fp' END AS quadrant, uid, cnt FROM quad WHERE hit
+"""
+QUADRANT_USERS_MISS_SQL = RUN_CTES + _QUADRANT_CTES + """
+SELECT CASE WHEN q.converted THEN 'fn' ELSE 'tn' END AS quadrant, q.uid,
+       (SELECT count(*) FROM counts c WHERE c.uid = q.uid)::BIGINT AS cnt
+FROM quad q WHERE NOT q.hit
+"""
+
+_STRING_COLUMNS = [c for c in EVENT_COLUMNS if c in STRING_EVENT_COLUMNS]
+
+
+def _clean_only(c: str) -> str:
+    return f"CASE WHEN lower(trim({c}, {_WS})) IN ('', 'null', 'undefined') THEN NULL ELSE {c} END AS {c}"
+
+
+def _normalized_only(c: str) -> str:
+    norm = f"lower(trim({c}, {_WS}))"
+    if c == "path":
+        norm = f"replace({norm}, ' ', '')"
+    return f"{norm} AS {c}"
+
+
+NORMALIZE_EVENTS_SQL = "SELECT " + ", ".join(
+    _normalized_only(c) if c in NORMALIZED_FIELDS else c for c in EVENT_COLUMNS
+) + " FROM visit_events"
+
+CLEAN_ATTRIBUTES_SQL = "SELECT " + ", ".join(
+    _clean_only(c) if c in _STRING_COLUMNS and c not in ("merchant", "uid") else c for c in EVENT_COLUMNS
+) + " FROM visit_events"
+
+DEDUPE_EVENTS_SQL = f"SELECT {_EVENT_LIST}, count(*) AS copies FROM visit_events GROUP BY ALL"
+
+DEFUSE_LOGIN_LINKS_SQL = """
+SELECT DISTINCT url, replace(url, 'loginkey', 'lk') AS safe_url FROM visit_events WHERE contains(url, 'loginkey')
+"""
+
+REFERRER_DOMAINS_SQL = """
+WITH r AS (
+  SELECT referrer,
+         CASE WHEN contains(referrer, '://') AND lower(regexp_extract(referrer, '://([^/?#:]*)', 1)) <> ''
+              THEN lower(regexp_extract(referrer, '://([^/?#:]*)', 1)) END AS host
+  FROM (SELECT DISTINCT referrer FROM visit_events WHERE referrer IS NOT NULL)
+), l AS (SELECT referrer, host, string_split(host, '.') AS labels FROM r)
+SELECT referrer, host,
+       CASE WHEN host IS NULL THEN NULL
+            WHEN len(labels) <= 2 THEN host
+            WHEN length(labels[-1]) <= 2 AND length(labels[-2]) <= 3 THEN array_to_string(labels[-3:], '.')
+            ELSE array_to_string(labels[-2:], '.') END AS base_domain
+FROM l
+"""
+
+
+def _ua_version(token: str) -> str:
+    rest = f"substr(user_agent, strpos(user_agent, '{token}') + {len(token) + 1})"
+    num = f"regexp_extract({rest}, '^([0-9]+(\\.[0-9]+)?)', 1)"
+    return f"CASE WHEN {num} = '' THEN NULL ELSE CAST({num} AS DOUBLE) END"
+
+
+def _classify_sql() -> str:
+    from goalpath.functions.agents import BROWSER_RULES, OS_RULES, UNKNOWN_BROWSER, UNKNOWN_OS
+
+    browser = " ".join(f"WHEN contains(user_agent, '{n}') THEN '{name}'" for n, name, _ in BROWSER_RULES)
+    version = " ".join(f"WHEN contains(user_agent, '{n}') THEN {_ua_version(tok or name)}" for n, name, tok in BROWSER_RULES)
+    os_case = " ".join(f"WHEN contains(user_agent, '{n}') THEN '{name}'" for n, name in OS_RULES)
+    return f"""
+SELECT user_agent, CASE {browser} ELSE '{UNKNOWN_BROWSER}' END AS browser,
+       CASE {version} ELSE NULL END AS version,
+       CASE {os_case} ELSE '{UNKNOWN_OS}' END AS os
+FROM (SELECT DISTINCT user_agent FROM visit_events)
+"""
+
+
+CLASSIFY_USER_AGENTS_SQL = _classify_sql()
+
+EXIT_RATE_REPORT_SQL = """
+WITH g AS (
+  SELECT lower(url1) AS url, lower(event1) AS event, sum(num_pairs)::BIGINT AS exits,
+         max(num_source)::BIGINT AS num_source
+  FROM (SELECT DISTINCT * FROM transitions) WHERE event2 = '"EXIT"' GROUP BY 1, 2
+  HAVING max(num_source) > 100
+)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY exit_rate DESC, url ASC, event ASC)::INTEGER AS position, url, event, exits,
+         num_source, exit_rate
+  FROM (SELECT *, exits::DOUBLE / (1 + num_source)::DOUBLE AS exit_rate FROM g)
+) WHERE position <= 2000
+"""
+
+_NEXT = ["css_class", "element", "element_txt", "label", "img_src", "name_attr", "href", "input_type"]
+NEXT_EVENTS_REPORT_SQL = f"""
+WITH p AS (
+  SELECT {_PREP_27} FROM visit_events
+  WHERE merchant = 'lumen-supply' AND uid IS NOT NULL AND visit_id IS NOT NULL
+),
+pairs AS (
+  SELECT {", ".join("b." + c for c in _NEXT)}
+  FROM p a JOIN p b ON a.uid = b.uid AND a.visit_id = b.visit_id
+  WHERE a.name_attr = 'add_to_cart'
+)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY pairs DESC, {", ".join(c + " ASC NULLS LAST" for c in _NEXT)})::INTEGER
+           AS position, {", ".join(_NEXT)}, pairs
+  FROM (SELECT {", ".join(_NEXT)}, count(*)::BIGINT AS pairs FROM pairs GROUP BY ALL)
+) WHERE position <= 1000
+"""
+
+SESSIONIZE_SQL = """
+WITH e AS (
+  SELECT merchant, uid, log_time, hc, url,
+         CASE WHEN lag(log_time) OVER w IS NULL OR log_time - lag(log_time) OVER w > 1800000 THEN 1 ELSE 0 END
+           AS is_start
+  FROM visit_events WHERE uid IS NOT NULL
+  WINDOW w AS (PARTITION BY merchant, uid ORDER BY log_time, hc NULLS LAST, url NULLS LAST)
+), v AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY merchant, uid ORDER BY log_time, hc NULLS LAST, url NULLS LAST
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::INTEGER AS visit_no
+  FROM e
+)
+SELECT merchant, uid, log_time, url, visit_no,
+       first_value(log_time) OVER s AS visit_start,
+       first_value(hc) OVER s AS visit_start_hc,
+       first_value(url) OVER s AS landing_url
+FROM v
+WINDOW s AS (PARTITION BY merchant, uid, visit_no ORDER BY log_time, hc NULLS LAST, url NULLS LAST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+_NODE = "'\"' || concat_ws('::', " + ", ".join(
+    f"CASE WHEN {f} IS NOT NULL THEN '{f}=' || {f} END"
+    for f in ["etype", "element", "element_txt", "css_class", "name_attr"]
+) + ") || '\"'"
+
+TRANSITION_GRAPH_CTES = f"""
+WITH d AS (SELECT DISTINCT * FROM visit_events WHERE uid IS NOT NULL),
+p AS (SELECT merchant, uid, log_time, hc, url, {_NODE} AS event FROM (SELECT {_PREP_27} FROM d)),
+s AS (
+  SELECT *, CASE WHEN lag(log_time) OVER w IS NULL OR log_time - lag(log_time) OVER w > 1800000 THEN 1 ELSE 0 END
+              AS is_start
+  FROM p WINDOW w AS (PARTITION BY merchant, uid ORDER BY log_time, hc NULLS LAST, url NULLS LAST, event NULLS LAST)
+),
+v AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY merchant, uid ORDER BY log_time, hc NULLS LAST, url NULLS LAST,
+                                event NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit_no
+  FROM s
+),
+n AS (
+  SELECT merchant, url AS url1, event AS event1,
+         coalesce(lead(url) OVER x, '"EXIT"') AS url2,
+         CASE WHEN lead(url) OVER x IS NULL AND lead(event) OVER x IS NULL THEN '"EXIT"'
+              ELSE lead(event) OVER x END AS event2,
+         lead(log_time) OVER x AS nt
+  FROM v WINDOW x AS (PARTITION BY merchant, uid, visit_no
+                      ORDER BY log_time, hc NULLS LAST, url NULLS LAST, event NULLS LAST)
+),
+graph AS (
+  SELECT merchant, url1, event1, url2, event2, num_pairs,
+         sum(num_pairs) OVER (PARTITION BY merchant, url1, event1)::BIGINT AS num_source
+  FROM (SELECT merchant, url1, event1, CASE WHEN nt IS NULL THEN '"EXIT"' ELSE url2 END AS url2,
+               CASE WHEN nt IS NULL THEN '"EXIT"' ELSE event2 END AS event2, count(*)::BIGINT AS num_pairs
+        FROM n GROUP BY ALL)
+)
+"""
+
+TRANSITION_GRAPH_SQL = TRANSITION_GRAPH_CTES + "SELECT * FROM graph"
+
+EXIT_RATES_FROM_EVENTS_SQL = TRANSITION_GRAPH_CTES + """
+, g AS (
+  SELECT merchant, lower(url1) AS url, lower(event1) AS event, sum(num_pairs)::BIGINT AS exits,
+         max(num_source)::BIGINT AS num_source
+  FROM graph WHERE url2 = '"EXIT"' GROUP BY 1, 2, 3 HAVING max(num_source) > 100
+)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY exit_rate DESC, merchant ASC, url ASC, event ASC)::INTEGER AS position,
+         merchant, url, event, exits, num_source, exit_rate
+  FROM (SELECT *, exits::DOUBLE / (1 + num_source)::DOUBLE AS exit_rate FROM g)
+) WHERE position <= 2000
+"""
+
+# ---- features and thresholds, further views ----------------------------------------
+ATTRIBUTE_FEATURES_SQL = RUN_CTES + f"""
+SELECT uid, feature, converted, sum(cnt)::BIGINT AS n, min(min_hc) AS first_hc
+FROM (SELECT uid, converted, cnt, min_hc, unnest(list_filter([{_ATOMIC}], lambda x: x IS NOT NULL)) AS feature
+      FROM counts)
+GROUP BY uid, feature, converted
+"""
+
+SIGNATURE_FEATURES_SQL = RUN_CTES + """
+SELECT uid, signature AS feature, converted, sum(cnt)::BIGINT AS n, min(min_hc) AS first_hc
+FROM keyed WHERE signature IS NOT NULL GROUP BY uid, signature, converted
+"""
+
+
+def _best_sql() -> str:
+    objectives = {"mcc": "abs(mcc)", "precision": "precision", "recall": "recall", "cost": "cost::DOUBLE",
+                  "npv": "npv", "f1": "f1", "scaled_mcc": "scaled_mcc"}
+    ctes, cols, joins = [], [], []
+    for name, value in objectives.items():
+        own = "mcc" if name == "mcc" else name
+        ctes.append(f"""b_{name} AS (
+  SELECT feature, i AS {name}_i, {own} AS {name}_v FROM (
+    SELECT feature, i, {own}, row_number() OVER (PARTITION BY feature ORDER BY {value} DESC, i ASC) AS rn
+    FROM curves WHERE {value} > 0) WHERE rn = 1)""")
+        zero = "0::BIGINT" if name == "cost" else "0.0"
+        cols.append(f"b_{name}.{name}_i, coalesce(b_{name}.{name}_v, {zero}) AS {name}")
+        joins.append(f"LEFT JOIN b_{name} USING (feature)")
+    return RUN_CTES + ", " + ",\n".join(ctes) + f"""
+SELECT f.feature, {", ".join(cols)}
+FROM (SELECT DISTINCT feature FROM curves) f {" ".join(joins)}
+"""
+
+
+BEST_THRESHOLDS_SQL = _best_sql()
+
+JOURNEY_RANK_SQL = CONVERSION_DRIVERS_SQL.split("\nSELECT t.rank, t.feature, t.i,")[0] + """
+SELECT t.rank, t.feature, s.ave_clicks, jr.ave_clicks_rank
+FROM top t LEFT JOIN side s USING (feature) LEFT JOIN jr USING (feature)
+"""

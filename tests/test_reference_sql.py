@@ -23,6 +23,30 @@ CASES = [
     (jobs.export_all_significant_curves, R.EXPORT_ALL_SIGNIFICANT_SQL),
     (jobs.top_features, R.TOP_FEATURES_SQL),
     (jobs.conversion_drivers, R.CONVERSION_DRIVERS_SQL),
+    (jobs.segment_events, R.SEGMENT_EVENTS_SQL),
+    (jobs.non_converter_events, R.NON_CONVERTER_EVENTS_SQL),
+    (jobs.pre_conversion_events, R.PRE_CONVERSION_EVENTS_SQL),
+    (jobs.match_attributes, R.MATCH_ATTRIBUTES_SQL),
+    (jobs.event_breakdown, R.EVENT_BREAKDOWN_SQL),
+    (jobs.user_breakdown, R.USER_BREAKDOWN_SQL),
+    (jobs.user_timeline, R.USER_TIMELINE_SQL),
+    (jobs.quadrant_users_hit, R.QUADRANT_USERS_HIT_SQL),
+    (jobs.quadrant_users_miss, R.QUADRANT_USERS_MISS_SQL),
+    (jobs.normalize_events, R.NORMALIZE_EVENTS_SQL),
+    (jobs.clean_attributes, R.CLEAN_ATTRIBUTES_SQL),
+    (jobs.dedupe_events, R.DEDUPE_EVENTS_SQL),
+    (jobs.defuse_login_links, R.DEFUSE_LOGIN_LINKS_SQL),
+    (jobs.referrer_domains, R.REFERRER_DOMAINS_SQL),
+    (jobs.classify_user_agents, R.CLASSIFY_USER_AGENTS_SQL),
+    (jobs.exit_rate_report, R.EXIT_RATE_REPORT_SQL),
+    (jobs.next_events_report, R.NEXT_EVENTS_REPORT_SQL),
+    (jobs.sessionize, R.SESSIONIZE_SQL),
+    (jobs.transition_graph, R.TRANSITION_GRAPH_SQL),
+    (jobs.exit_rates_from_events, R.EXIT_RATES_FROM_EVENTS_SQL),
+    (jobs.attribute_features, R.ATTRIBUTE_FEATURES_SQL),
+    (jobs.signature_features, R.SIGNATURE_FEATURES_SQL),
+    (jobs.best_thresholds, R.BEST_THRESHOLDS_SQL),
+    (jobs.journey_rank, R.JOURNEY_RANK_SQL),
 ]
 
 
