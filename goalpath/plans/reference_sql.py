@@ -498,3 +498,97 @@ JOURNEY_RANK_SQL = CONVERSION_DRIVERS_SQL.split("\nSELECT t.rank, t.feature, t.i
 SELECT t.rank, t.feature, s.ave_clicks, jr.ave_clicks_rank
 FROM top t LEFT JOIN side s USING (feature) LEFT JOIN jr USING (feature)
 """
+
+
+# ---- views of the driver table ------------------------------------------------------------
+_DRIVERS_BODY = CONVERSION_DRIVERS_SQL.split("\nSELECT t.rank, t.feature, t.i,")[0] + """
+, drivers AS MATERIALIZED (
+  SELECT t.rank, t.feature, t.i, t.tp, t.fp, t.tn, t.fn, t.mcc, t.significance, t.precision, t.recall,
+         t.cost, t.npv, t.f1, t.num_users, t.scaled_mcc, t.lift, t.leverage,
+         s.num_people_clicked, s.ave_clicks, s.ave_clicks_stdev, s.q25, s.q50, s.q75, jr.ave_clicks_rank
+  FROM top t LEFT JOIN side s USING (feature) LEFT JOIN jr USING (feature)
+)
+"""
+
+_DRIVER_NUMERIC = [
+    "rank", "i", "tp", "fp", "tn", "fn", "mcc", "significance", "precision", "recall", "cost", "npv", "f1",
+    "num_users", "scaled_mcc", "lift", "leverage", "num_people_clicked", "ave_clicks", "ave_clicks_stdev",
+    "q25", "q50", "q75", "ave_clicks_rank",
+]
+METRIC_RANGES_SQL = _DRIVERS_BODY + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, min({c})::DOUBLE AS min_value, max({c})::DOUBLE AS max_value FROM drivers"
+    for c in _DRIVER_NUMERIC
+)
+
+FILTER_DRIVERS_SQL = _DRIVERS_BODY + """
+SELECT row_number() OVER (ORDER BY scaled_mcc DESC, feature ASC)::INTEGER AS position, rank, feature, mcc,
+       num_users, scaled_mcc
+FROM drivers
+WHERE (mcc BETWEEN -1 AND -0.05 OR mcc BETWEEN 0.05 AND 1) AND num_users >= 10
+"""
+
+CORRELATION_BANDS_SQL = _DRIVERS_BODY + """
+SELECT rank, feature, mcc,
+       CASE WHEN mcc >= 0.5 THEN 'very strong' WHEN mcc >= 0.25 THEN 'strong' WHEN mcc >= 0.1 THEN 'weak'
+            WHEN mcc >= 0 THEN 'none' END AS strength,
+       (CASE WHEN round(mcc, 2) > 0.5 THEN 5 WHEN round(mcc, 2) > 0.4 THEN 4 WHEN round(mcc, 2) > 0.3 THEN 3
+             WHEN round(mcc, 2) > 0.2 THEN 2 WHEN round(mcc, 2) > 0.05 THEN 1 ELSE 0 END)::INTEGER AS heat_class
+FROM drivers
+"""
+
+COHORT_SUMMARY_STREAM_SQL = RUN_CTES + """
+SELECT 'lumen-supply' AS merchant, (SELECT count(*) FROM lab) AS total_users,
+       (SELECT count(*) FROM coh) AS users_considered, (SELECT count(*) FROM coh WHERE converted) AS success_users
+"""
+
+# ---- loading visit files ------------------------------------------------------------------
+_LAYOUT_22 = [
+    "uid", "start_time", "ip_address", "user_agent", "referrer", "visit_id", "url", "etype",
+    "log_time", "is_conversion", "element", "element_txt", "css_class", "path", "title", "img_src",
+    "label", "href", "start_hc", "ref_domain", "landing_url", "name_attr",
+]
+_LAYOUT_26 = [
+    "uid", "start_time", "visit_id", "etype", "url", "is_conversion", "referrer", "ip_address",
+    "user_agent", "element", "element_txt", "css_class", "path", "log_time", "title", "ref_domain",
+    "img_src", "label", "start_hc", "href", "landing_url", "name_attr", "time_period", "input_type",
+    "value_attr", "hc",
+]
+_NUMERIC = {"start_time": "BIGINT", "log_time": "BIGINT", "visit_id": "INTEGER", "is_conversion": "INTEGER",
+            "start_hc": "INTEGER", "hc": "INTEGER"}
+
+
+def _raw_field(name: str) -> str:
+    parts = []
+    for width, order in ((22, _LAYOUT_22), (26, _LAYOUT_26)):
+        if name in order:
+            parts.append(f"WHEN file_layout = {width} THEN f[{order.index(name) + 1}]")
+    return "CASE " + " ".join(parts) + " END" if parts else "NULL"
+
+
+def _load_sql() -> str:
+    cols, checks = [], []
+    for name in EVENT_COLUMNS:
+        if name == "merchant":
+            continue
+        raw = _raw_field(name)
+        if name in _NUMERIC:
+            t = _NUMERIC[name]
+            checks.append(f"({raw} IS NULL OR {raw} = '\\N' OR (regexp_full_match({raw}, '-?[0-9]+') "
+                          f"AND TRY_CAST({raw} AS {t}) IS NOT NULL))")
+            cols.append(f"CASE WHEN {raw} = '\\N' THEN NULL ELSE TRY_CAST({raw} AS {t}) END AS {name}")
+        else:
+            unesc = (f"replace(replace(replace(replace({raw}, '\\\\', chr(57344)), '\\t', chr(9)), '\\n', chr(10)), "
+                     f"chr(57344), '\\')")
+            cols.append(f"CASE WHEN {raw} = '\\N' THEN NULL ELSE {unesc} END AS {name}")
+    return f"""
+WITH l AS (SELECT file_name, line_no, any_value(line) AS line FROM visit_file_lines GROUP BY file_name, line_no),
+m AS (
+  SELECT l.*, split_part(file_name, '/', 2) AS merchant, string_split(line, chr(9)) AS f, mm.file_layout
+  FROM l LEFT JOIN merchants mm ON mm.merchant = split_part(l.file_name, '/', 2)
+)
+SELECT file_name, line_no, merchant, {", ".join(cols)}
+FROM m WHERE file_layout IS NOT NULL AND len(f) = file_layout AND {" AND ".join(checks)}
+"""
+
+
+LOAD_VISIT_FILES_SQL = _load_sql()

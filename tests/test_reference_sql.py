@@ -47,6 +47,12 @@ CASES = [
     (jobs.signature_features, R.SIGNATURE_FEATURES_SQL),
     (jobs.best_thresholds, R.BEST_THRESHOLDS_SQL),
     (jobs.journey_rank, R.JOURNEY_RANK_SQL),
+    (jobs.metric_ranges, R.METRIC_RANGES_SQL),
+    (jobs.filter_drivers, R.FILTER_DRIVERS_SQL),
+    (jobs.correlation_bands, R.CORRELATION_BANDS_SQL),
+    (jobs.load_visit_files, R.LOAD_VISIT_FILES_SQL),
+    (jobs.cohort_summary_stream, R.COHORT_SUMMARY_STREAM_SQL),
+    (jobs.ingest_visit_files_stream, R.LOAD_VISIT_FILES_SQL),
 ]
 
 
