@@ -46,29 +46,26 @@ def resolve_against_origin(ref: Column, base: Column) -> Column:
     """Resolve a link as an RFC 3986 reference against a site origin (path ``/``).
 
     A reference with its own scheme (``http:``, ``javascript:``) is returned
-    unchanged; NULL or blank references and a NULL origin give NULL.
+    unchanged; NULL or blank references and a NULL origin give NULL.  A
+    network-path reference (``//host/p``) keeps its own authority.
     """
-    value = ref
     blank = ref.isNull() | (strip_ws(ref) == "")
+    is_net = ref.startswith("//")
     scheme = F.regexp_extract(base, r"^(.*?)://", 1)
-    root = F.regexp_replace(base, "/$", "")
-    path_part = F.regexp_extract(value, r"^([^?#]*)", 1)
-    rest = F.substring(value, F.length(path_part) + 1, 1 << 30)
+    authority = F.when(is_net, F.regexp_extract(ref, r"^//([^/?#]*)", 1)).otherwise(
+        F.regexp_extract(base, r"^.*?://([^/?#]*)", 1)
+    )
+    after = F.when(is_net, F.regexp_extract(ref, r"^//[^/?#]*(.*)$", 1)).otherwise(ref)
+    path_part = F.regexp_extract(after, r"^([^?#]*)", 1)
+    rest = F.substring(after, F.length(path_part) + 1, 1 << 30)
     merged = F.when(path_part.startswith("/"), path_part).otherwise(F.concat(F.lit("/"), path_part))
-    resolved_path = F.when(path_part == "", F.lit("/")).otherwise(remove_dot_segments(merged))
-    # network-path reference: //host/path
-    net_host = F.regexp_extract(value, r"^//([^/?#]*)", 1)
-    net_path = F.regexp_extract(value, r"^//[^/?#]*([^?#]*)", 1)
-    net_rest = F.regexp_extract(value, r"^//[^/?#]*[^?#]*(.*)$", 1)
-    net = F.concat(
-        scheme, F.lit("://"), net_host,
-        F.when(net_path == "", F.lit("")).otherwise(remove_dot_segments(net_path)), net_rest,
+    path = F.when(path_part == "", F.when(is_net, F.lit("")).otherwise(F.lit("/"))).otherwise(
+        remove_dot_segments(merged)
     )
     return (
         F.when(blank | base.isNull(), F.lit(None).cast("string"))
-        .when(value.rlike(_HAS_SCHEME), value)
-        .when(value.startswith("//"), net)
-        .otherwise(F.concat(root, resolved_path, rest))
+        .when(ref.rlike(_HAS_SCHEME), ref)
+        .otherwise(F.concat(scheme, F.lit("://"), authority, path, rest))
     )
 
 

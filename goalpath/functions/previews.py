@@ -25,25 +25,50 @@ def _attr(name: str, value: Column) -> Column:
 def element_preview(element: Column, element_txt: Column, css_class: Column, href: Column,
                     img_src: Column, label: Column, name_attr: Column, input_type: Column,
                     url: Column) -> Column:
+    """The preview as one expression; prefer :func:`with_element_preview` on DataFrames."""
     tag = F.lower(element)
-    site = origin(url)
-    txt = html_escape(element_txt)
-    cls = _attr("class", css_class)
-    open_extra = (
-        F.when(tag == "a", _attr("href", resolve_against_origin(href, site)))
-        .when(tag == "img", F.concat(_attr("src", resolve_against_origin(img_src, site)), _attr("alt", element_txt)))
-        .when(tag == "input", F.concat(_attr("type", input_type), _attr("placeholder", element_txt)))
-        .otherwise(F.lit(""))
+    # only a link's href or an image's src is shown, so one resolution serves both
+    link = resolve_against_origin(F.when(tag == "a", href).when(tag == "img", img_src), origin(url))
+    return _preview_from_parts(element, tag, element_txt, css_class, link, label, name_attr, input_type)
+
+
+def with_element_preview(df, name: str = "preview", element: str = "element", element_txt: str = "element_txt",
+                         css_class: str = "css_class", href: str = "href", img_src: str = "img_src",
+                         label: str = "label", name_attr: str = "name_attr", input_type: str | None = "input_type",
+                         url: str = "url"):
+    """Add the preview as column ``name``, computing the shared pieces once.
+
+    The tag and the resolved link are materialised as intermediate columns, so
+    the final expression refers to them instead of repeating them.
+    """
+    tag = F.lower(F.col(element))
+    staged = df.withColumn("_pv_tag", tag).withColumn(
+        "_pv_link",
+        resolve_against_origin(
+            F.when(F.col("_pv_tag") == "a", F.col(href)).when(F.col("_pv_tag") == "img", F.col(img_src)),
+            origin(F.col(url)),
+        ),
     )
+    itype = F.col(input_type) if input_type else F.lit(None).cast("string")
+    return staged.withColumn(name, _preview_from_parts(
+        F.col(element), F.col("_pv_tag"), F.col(element_txt), F.col(css_class), F.col("_pv_link"),
+        F.col(label), F.col(name_attr), itype,
+    )).drop("_pv_tag", "_pv_link")
+
+
+def _preview_from_parts(element: Column, tag: Column, element_txt: Column, css_class: Column, link: Column,
+                        label: Column, name_attr: Column, input_type: Column) -> Column:
+    txt = F.coalesce(html_escape(element_txt), F.lit(""))
+    cls = _attr("class", css_class)
     safe_tag = html_escape(tag)
     body = (
-        F.when(tag.isin("img", "input"), F.concat(F.lit("<"), safe_tag, cls, open_extra, F.lit(">")))
+        F.when(tag == "a", F.concat(F.lit("<a"), cls, _attr("href", link), F.lit(">"), txt, F.lit("</a>")))
+        .when(tag == "img", F.concat(F.lit("<img"), cls, _attr("src", link), _attr("alt", element_txt), F.lit(">")))
+        .when(tag == "input", F.concat(F.lit("<input"), cls, _attr("type", input_type),
+                                       _attr("placeholder", element_txt), F.lit(">")))
         .when(tag == "select", F.concat(F.lit("<select"), cls, F.lit("></select>")))
-        .when(tag == "option", F.concat(
-            F.lit("<select><option"), cls, F.lit(">"), F.coalesce(txt, F.lit("")), F.lit("</option></select>")))
-        .otherwise(F.concat(
-            F.lit("<"), safe_tag, cls, open_extra, F.lit(">"), F.coalesce(txt, F.lit("")),
-            F.lit("</"), safe_tag, F.lit(">")))
+        .when(tag == "option", F.concat(F.lit("<select><option"), cls, F.lit(">"), txt, F.lit("</option></select>")))
+        .otherwise(F.concat(F.lit("<"), safe_tag, cls, F.lit(">"), txt, F.lit("</"), safe_tag, F.lit(">")))
     )
     prefix = F.concat(
         F.when(name_attr.isNotNull(), F.concat(F.lit("Name: "), html_escape(name_attr), F.lit(" "))).otherwise(F.lit("")),

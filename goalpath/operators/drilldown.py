@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalpath.functions.previews import element_preview
+from goalpath.functions.previews import with_element_preview
 from goalpath.operators.sequence import global_positions
 from goalpath.schema import (
     ESCAPED_KEY_FIELDS, EVENT_BREAKDOWN_FIELDS, FEATURE_FIELDS, KEY_SEPARATOR,
@@ -71,12 +71,8 @@ def user_breakdown(events: DataFrame, attrs: Mapping[str, object]) -> DataFrame:
 
 def recommendation_examples(events: DataFrame, attrs: Mapping[str, object], k: int = 5) -> DataFrame:
     """The ``k`` most frequent element groups as count, preview and URL."""
-    top = event_breakdown(events, attrs, k)
-    preview = element_preview(
-        F.col("element"), F.col("element_txt"), F.col("css_class"), F.col("href"), F.col("img_src"),
-        F.col("label"), F.col("name_attr"), F.col("input_type"), F.col("url"),
-    )
-    return top.select("position", "events", "url", preview.alias("preview"))
+    top = with_element_preview(event_breakdown(events, attrs, k))
+    return top.select("position", "events", "url", "preview")
 
 
 def user_timeline(events: DataFrame, uid: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalpath.functions.previews import element_preview
+from goalpath.functions.previews import with_element_preview
 from goalpath.functions.text import prepare_attributes
 from goalpath.operators import cohort as C
 from goalpath.operators import features as FT
@@ -22,6 +22,7 @@ from goalpath.operators import scoring as S
 from goalpath.storage import cut_lineage
 from goalpath.schema import CURVE_COLUMNS, DEFAULT_MIN_SIGNIFICANCE, DEFAULT_TOP_K, EVENT_COLUMNS, METRIC_COLUMNS
 
+PREVIEW_FIELDS = ["element", "element_txt", "css_class", "href", "img_src", "label", "name_attr"]
 DRIVER_COLUMNS = [
     "rank", "feature", *CURVE_COLUMNS, "num_people_clicked", "ave_clicks",
     "ave_clicks_stdev", "q25", "q50", "q75", "ave_clicks_rank", "pixel_url", "pixel_data",
@@ -204,17 +205,17 @@ class Analysis:
             .join(journey, S.FEATURE, "left")
             .join(examples, S.FEATURE, "left")
         )
-        return out.select(
+        out = out.select(
             "merchant", "rank", "feature", *CURVE_COLUMNS, "num_people_clicked", "ave_clicks",
             "ave_clicks_stdev",
             F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
             "ave_clicks_rank", "pixel_url",
-            element_preview(
-                F.col("attrs")["element"], F.col("attrs")["element_txt"], F.col("attrs")["css_class"],
-                F.col("attrs")["href"], F.col("attrs")["img_src"], F.col("attrs")["label"],
-                F.col("attrs")["name_attr"], F.lit(None).cast("string"), F.col("pixel_url"),
-            ).alias("pixel_data"),
+            *[F.col("attrs")[f].alias(f"_ex_{f}") for f in PREVIEW_FIELDS],
         )
+        out = with_element_preview(
+            out, "pixel_data", **{f: f"_ex_{f}" for f in PREVIEW_FIELDS}, input_type=None, url="pixel_url",
+        )
+        return out.drop(*[f"_ex_{f}" for f in PREVIEW_FIELDS])
 
     # ---- curves of the top list -------------------------------------------
     @cached_property

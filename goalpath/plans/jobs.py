@@ -19,7 +19,7 @@ from goalpath.operators import reporting as RP
 from goalpath.operators import visits as V
 from goalpath.functions import agents as UA
 from goalpath.functions import links as L
-from goalpath.functions.previews import element_preview
+from goalpath.functions.previews import with_element_preview
 from goalpath.functions.text import clean_attributes as clean_text
 from goalpath.functions.text import normalize_events as normalize_text
 from goalpath.functions.text import prepare_attributes
@@ -345,10 +345,7 @@ def element_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = ev.groupBy("merchant", L.origin(F.col("url")).alias("origin"), *keys).agg(
         F.count(F.lit(1)).alias("events")
     )
-    return grouped.withColumn("preview", element_preview(
-        F.col("element"), F.col("element_txt"), F.col("css_class"), F.col("href"), F.col("img_src"),
-        F.col("label"), F.col("name_attr"), F.col("input_type"), F.col("origin"),
-    ))
+    return with_element_preview(grouped, url="origin")
 
 
 def defuse_login_links(spark: SparkSession, data_dir: str) -> DataFrame:
