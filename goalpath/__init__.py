@@ -8,4 +8,12 @@ files and tracking-pixel hits, derives hit counters and visits, builds
 transition graphs and exit rates, and overlays scores on stored pages.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python functions run inside tasks (page parsing, stream state) travel with
+# the task by value, so executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -526,7 +526,10 @@ def cohort_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = join_path(run, "summary")
     _run_to_end(SC.cohort_summary_stream(events, EXAMPLE_RUN.merchant, EXAMPLE_RUN.segment, EXAMPLE_RUN.goal,
                                          sink, join_path(run, "checkpoint")))
-    return spark.read.parquet(sink).select("merchant", "total_users", "users_considered", "success_users")
+    summary = SC.latest_summary(spark, sink)
+    if summary is None:
+        return spark.createDataFrame([], "merchant string, total_users long, users_considered long, success_users long")
+    return summary
 
 
 def transition_graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ CASES = [
     (jobs.load_visit_files, R.LOAD_VISIT_FILES_SQL),
     (jobs.cohort_summary_stream, R.COHORT_SUMMARY_STREAM_SQL),
     (jobs.ingest_visit_files_stream, R.LOAD_VISIT_FILES_SQL),
+    (jobs.transition_graph_stream, R.TRANSITION_GRAPH_SQL),
 ]
 
 

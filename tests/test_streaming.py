@@ -91,7 +91,7 @@ def test_cohort_stream_counts_goal_before_segment(spark, tmp_path):
         spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(str(src / f"b{k}"))
         stream = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(str(src))
         run(SC.cohort_summary_stream(stream, "m", "start_hc <= 5", "name_attr = 'place_order'", sink, ckpt))
-    r = spark.read.parquet(sink).collect()[0]
+    r = SC.latest_summary(spark, sink).collect()[0]
     assert (r.total_users, r.users_considered, r.success_users) == (3, 2, 1)
 
 
@@ -119,3 +119,24 @@ def test_graph_stream_places_late_rows(spark, tmp_path):
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
     exits = {r.url1 for r in got.where(F.col("url2") == '"EXIT"').collect()}
     assert exits == {"/c", "/b"}
+
+
+def test_graph_stream_in_many_drops_equals_batch_graph(spark, tmp_path):
+    from helpers import sf_dir
+
+    d = sf_dir("odd")
+    events = spark.read.parquet(os.path.join(d, "visit_events.parquet"))
+    src = tmp_path / "src"
+    src.mkdir()
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    parts = events.randomSplit([1.0] * 4, seed=11)
+    for k, part in enumerate(parts):
+        # each drop holds rows from the whole time range, so most rows arrive "late"
+        drop_parts(part, str(src), f"d{k}", 1)
+        stream = SI.parquet_stream(spark, str(src), events.schema, max_files_per_trigger=1)
+        run(SG.transition_graph_stream(stream, sink, ckpt))
+    got = SG.current_graph(spark, sink)
+    want = V.transition_graph(events)
+    cols = ["merchant", "url1", "event1", "url2", "event2", "num_pairs", "num_source"]
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    assert want.select(cols).exceptAll(got.select(cols)).count() == 0
