@@ -592,3 +592,124 @@ FROM m WHERE file_layout IS NOT NULL AND len(f) = file_layout AND {" AND ".join(
 
 
 LOAD_VISIT_FILES_SQL = _load_sql()
+
+
+# ---- feature keys back to events, exemplars, written tables ------------------------------
+_FIELD_VALUES = ", ".join(f"{{'field': '{f}', 'value': {f}}}" for f in FEATURE_FIELDS)
+
+MATCH_FEATURES_SQL = RUN_CTES + _DRILL_CTES + f""",
+keys AS (SELECT rank, feature FROM top WHERE rank <= 20),
+pairs AS (
+  SELECT rank, feature, split_part(pair, '=', 1) AS field,
+         CASE WHEN split_part(pair, '=', 1) IN ('url', 'path', 'href')
+              THEN replace(replace(substr(pair, strpos(pair, '=') + 1), '%23', '#'), '%26', '&')
+              ELSE substr(pair, strpos(pair, '=') + 1) END AS value
+  FROM (SELECT rank, feature, unnest(string_split(feature, '::')) AS pair FROM keys)
+),
+npairs AS (SELECT rank, count(DISTINCT field) AS k FROM pairs GROUP BY rank),
+evf AS (
+  SELECT eid, uid, f.field, f.value
+  FROM (SELECT row_number() OVER () AS eid, uid, unnest([{_FIELD_VALUES}]) AS f FROM drill)
+  WHERE f.value IS NOT NULL
+),
+hits AS (
+  SELECT p.rank, e.eid, any_value(e.uid) AS uid, count(DISTINCT p.field) AS matched
+  FROM pairs p JOIN evf e ON e.field = p.field AND e.value = p.value
+  GROUP BY p.rank, e.eid
+),
+agg AS (
+  SELECT h.rank, count(*) AS matching_events, count(DISTINCT h.uid) AS matching_users
+  FROM hits h JOIN npairs n USING (rank) WHERE h.matched = n.k GROUP BY h.rank
+)
+SELECT k.rank, k.feature, coalesce(a.matching_events, 0)::BIGINT AS matching_events,
+       coalesce(a.matching_users, 0)::BIGINT AS matching_users
+FROM keys k LEFT JOIN agg a USING (rank)
+"""
+
+FEATURE_EXEMPLARS_SQL = RUN_CTES + f"""
+SELECT feature, uid, url AS pixel_url,
+       map_from_entries(list_filter([{", ".join(f"{{'key': '{f}', 'value': {f}}}" for f in FEATURE_FIELDS)}],
+                                    lambda x: x.value IS NOT NULL)) AS attrs
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY feature ORDER BY uid, signature NULLS LAST) AS rn
+  FROM (SELECT *, unnest(ks) AS feature FROM keyed)
+) WHERE rn = 1
+"""
+
+SAVE_ANALYSIS_SQL = RUN_CTES + _DRILL_CTES + """
+SELECT 'jokimops' AS workspace, 'cohort' AS table_name, (SELECT count(*) FROM coh) AS rows
+UNION ALL SELECT 'jokimops', 'counts', (SELECT count(*) FROM counts)
+UNION ALL SELECT 'jokimops', 'events', (SELECT count(*) FROM seg_events)
+"""
+
+EXPORT_REPORT_SQL = RUN_CTES + """
+SELECT 'lumen-supply' AS merchant, 'start_hc <= 5' AS segment, 'name_attr = ''place_order''' AS goal,
+       (SELECT count(*) FROM lab) AS total_users, (SELECT count(*) FROM coh) AS users_considered,
+       (SELECT count(*) FROM coh WHERE converted) AS success_users,
+       (SELECT count(*) FROM top) AS drivers,
+       (SELECT count(*) FROM curves WHERE feature IN (SELECT feature FROM top)) AS curve_rows
+"""
+
+
+def _per_merchant(ctes: str) -> str:
+    """The example run's CTEs for every merchant at once, keyed by merchant."""
+    out = ctes.replace(
+        "SELECT * FROM visit_events WHERE merchant = 'lumen-supply' AND uid IS NOT NULL",
+        "SELECT * FROM visit_events WHERE merchant IN (SELECT merchant FROM merchants) AND uid IS NOT NULL",
+    )
+    for old, new in [
+        ("  SELECT uid,\n         count(*) AS events,", "  SELECT merchant, uid,\n         count(*) AS events,"),
+        ("  FROM ev GROUP BY uid\n", "  FROM ev GROUP BY merchant, uid\n"),
+        ("  SELECT uid, goal_events > 0 AS converted,", "  SELECT merchant, uid, goal_events > 0 AS converted,"),
+        ("FROM ev JOIN coh USING (uid)", "FROM ev JOIN coh USING (merchant, uid)"),
+        ("  SELECT uid, converted, is_conversion, hc,", "  SELECT merchant, uid, converted, is_conversion, hc,"),
+        ("  SELECT uid, converted, feature, sum(cnt)::BIGINT AS n, min(min_hc) AS first_hc\n"
+         "  FROM (SELECT uid, converted, cnt, min_hc, unnest(ks) AS feature FROM keyed)\n"
+         "  GROUP BY uid, converted, feature",
+         "  SELECT merchant, uid, converted, feature, sum(cnt)::BIGINT AS n, min(min_hc) AS first_hc\n"
+         "  FROM (SELECT merchant, uid, converted, cnt, min_hc, unnest(ks) AS feature FROM keyed)\n"
+         "  GROUP BY merchant, uid, converted, feature"),
+        ("  SELECT uid, converted, ", "  SELECT merchant, uid, converted, "),
+        ("  SELECT count(*) FILTER (WHERE converted) AS converters_total,",
+         "  SELECT merchant, count(*) FILTER (WHERE converted) AS converters_total,"),
+        ("  FROM coh\n),\nsupport", "  FROM coh GROUP BY merchant\n),\nsupport"),
+        ("  SELECT feature,\n         count(*) FILTER (WHERE converted) AS converters_with,",
+         "  SELECT merchant, feature,\n         count(*) FILTER (WHERE converted) AS converters_with,"),
+        ("  FROM ftab, totals GROUP BY feature", "  FROM ftab JOIN totals USING (merchant) GROUP BY merchant, feature"),
+        ("  SELECT f.feature, f.n,", "  SELECT f.merchant, f.feature, f.n,"),
+        ("  FROM ftab f JOIN support s USING (feature) GROUP BY f.feature, f.n",
+         "  FROM ftab f JOIN support s USING (merchant, feature) GROUP BY f.merchant, f.feature, f.n"),
+        ("  SELECT feature, 0, converters_total", "  SELECT merchant, feature, 0, converters_total"),
+        ("bounds AS (SELECT feature, min(n) AS lo, max(n) AS hi FROM hist GROUP BY feature)",
+         "bounds AS (SELECT merchant, feature, min(n) AS lo, max(n) AS hi FROM hist GROUP BY merchant, feature)"),
+        ("  SELECT b.feature, g.i,", "  SELECT b.merchant, b.feature, g.i,"),
+        ("FROM hist h WHERE h.feature = b.feature AND h.n >= g.i)::BIGINT AS tp",
+         "FROM hist h WHERE h.merchant = b.merchant AND h.feature = b.feature AND h.n >= g.i)::BIGINT AS tp"),
+        ("FROM hist h WHERE h.feature = b.feature AND h.n >= g.i)::BIGINT AS fp",
+         "FROM hist h WHERE h.merchant = b.merchant AND h.feature = b.feature AND h.n >= g.i)::BIGINT AS fp"),
+        ("  SELECT c.feature, c.i::BIGINT AS i,", "  SELECT c.merchant, c.feature, c.i::BIGINT AS i,"),
+        ("  FROM confusion c JOIN support s USING (feature)", "  FROM confusion c JOIN support s USING (merchant, feature)"),
+        ("  SELECT feature, i, tp, fp, tn, fn,\n    (tp::DOUBLE", "  SELECT merchant, feature, i, tp, fp, tn, fn,\n    (tp::DOUBLE"),
+        ("  SELECT feature, i, tp, fp, tn, fn, mcc, mcc * mcc * nn AS significance,",
+         "  SELECT merchant, feature, i, tp, fp, tn, fn, mcc, mcc * mcc * nn AS significance,"),
+        ("sig AS (SELECT feature FROM curves GROUP BY feature HAVING max(significance) >= 2.5)",
+         "sig AS (SELECT merchant, feature FROM curves GROUP BY merchant, feature HAVING max(significance) >= 2.5)"),
+        ("row_number() OVER (PARTITION BY feature ORDER BY abs(mcc) DESC, i ASC) AS rn",
+         "row_number() OVER (PARTITION BY merchant, feature ORDER BY abs(mcc) DESC, i ASC) AS rn"),
+    ]:
+        assert old in out, old
+        out = out.replace(old, new)
+    top_old = out[out.index("top AS ("):]
+    top_new = """top AS (
+  SELECT * FROM (
+    SELECT row_number() OVER (PARTITION BY merchant ORDER BY abs(mcc) DESC, feature ASC)::INTEGER AS rank, w.*
+    FROM mcc_win w JOIN sig USING (merchant, feature)
+  ) WHERE rank <= 500
+)
+"""
+    return out.replace(top_old, top_new)
+
+
+DRIVERS_PER_MERCHANT_SQL = _per_merchant(RUN_CTES) + """
+SELECT merchant, rank, feature, i, tp, fp, tn, fn, mcc, significance, scaled_mcc FROM top
+"""

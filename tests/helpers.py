@@ -42,6 +42,8 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, (bool, int, str)):
         return v
+    if isinstance(v, dict):
+        return str(sorted((str(k), _norm(x)) for k, x in v.items()))
     if pd.isna(v) if not isinstance(v, (list, tuple, dict)) else False:
         return None
     return str(v)

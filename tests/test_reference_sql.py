@@ -54,6 +54,11 @@ CASES = [
     (jobs.cohort_summary_stream, R.COHORT_SUMMARY_STREAM_SQL),
     (jobs.ingest_visit_files_stream, R.LOAD_VISIT_FILES_SQL),
     (jobs.transition_graph_stream, R.TRANSITION_GRAPH_SQL),
+    (jobs.match_features, R.MATCH_FEATURES_SQL),
+    (jobs.feature_exemplars, R.FEATURE_EXEMPLARS_SQL),
+    (jobs.save_analysis, R.SAVE_ANALYSIS_SQL),
+    (jobs.export_report, R.EXPORT_REPORT_SQL),
+    (jobs.drivers_per_merchant, R.DRIVERS_PER_MERCHANT_SQL),
 ]
 
 
