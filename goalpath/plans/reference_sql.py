@@ -713,3 +713,96 @@ def _per_merchant(ctes: str) -> str:
 DRIVERS_PER_MERCHANT_SQL = _per_merchant(RUN_CTES) + """
 SELECT merchant, rank, feature, i, tp, fp, tn, fn, mcc, significance, scaled_mcc FROM top
 """
+
+
+# ---- pixel hits and display times ------------------------------------------------------------
+def _q(key: str) -> str:
+    """Raw value of the first ``key=`` piece of the query (NULL when absent)."""
+    first = f"list_filter(string_split(query, '&'), lambda p: split_part(p, '=', 1) = '{key}')[1]"
+    return f"CASE WHEN strpos({first}, '=') > 0 THEN substr({first}, strpos({first}, '=') + 1) END"
+
+
+def _dq(key: str) -> str:
+    """Decoded value; NULL for a malformed escape (a ``%`` not followed by two hex digits)."""
+    raw = _q(key)
+    bad = f"regexp_matches({raw}, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')"
+    return f"CASE WHEN {bad} THEN NULL ELSE TRY(url_decode({raw})) END"
+
+
+_PIXEL_TEXT = ["url", "title", "element", "element_txt", "path", "href", "img_src", "label", "input_type",
+               "value_attr", "order_id", "can_url"]
+
+DECODE_PIXEL_HITS_SQL = f"""
+WITH h AS (
+  SELECT hit_id, any_value(log_time) AS log_time, any_value(ip_address) AS ip_address,
+         any_value(user_agent) AS user_agent, any_value(query) AS query
+  FROM pixel_hits GROUP BY hit_id
+),
+d AS (
+  SELECT hit_id, log_time, ip_address, user_agent, query, {_dq("acct_id")} AS acct_id, {_dq("cookie")} AS cookie,
+         {_dq("type")} AS etype, {_dq("ref")} AS referrer, {_dq("cssclass")} AS css_class, {_dq("name")} AS name_attr,
+         {", ".join(f"{_dq(k)} AS {k}" for k in _PIXEL_TEXT)},
+         TRY_CAST({_dq("is_conversion")} AS INTEGER) AS is_conversion,
+         TRY_CAST({_dq("basket_value")} AS DOUBLE) AS basket_value,
+         TRY_CAST({_dq("tzo")} AS INTEGER) AS tzo,
+         TRY_CAST({_dq("time")} AS BIGINT) AS elapsed_ms,
+         {_dq("rc")} = '1' AS has_canonical
+  FROM h
+)
+SELECT hit_id, log_time, ip_address, user_agent, m.merchant,
+       CASE WHEN starts_with(split_part(cookie, ':', 1), 'uid=') AND length(split_part(cookie, ':', 1)) > 4
+            THEN substr(split_part(cookie, ':', 1), 5) END AS uid,
+       etype, url, referrer, title, element, element_txt, css_class, path, href, img_src, label, name_attr,
+       input_type, value_attr, is_conversion, order_id, basket_value, tzo, elapsed_ms, can_url, has_canonical,
+       ends_with(query, '&tr=1') OR coalesce(ends_with(url, '~~'), false) AS truncated
+FROM d LEFT JOIN merchants m ON m.acct_id = d.acct_id
+"""
+
+_COOKIE_CTES = f"""
+WITH c AS (
+  SELECT hit_id, cookie FROM (
+    SELECT hit_id, {_dq("cookie")} AS cookie FROM (SELECT hit_id, any_value(query) AS query FROM pixel_hits GROUP BY hit_id)
+  ) WHERE cookie IS NOT NULL AND cookie <> ''
+),
+e AS (
+  SELECT hit_id, list_transform(list_filter(string_split(cookie, ':'), lambda x: x <> ''),
+         lambda x: {{'k': split_part(x, '=', 1), 'v': CASE WHEN strpos(x, '=') > 0 THEN substr(x, strpos(x, '=') + 1) END}})
+         AS entries
+  FROM c
+),
+cookies AS (
+  SELECT hit_id,
+         list_filter(entries, lambda x: x.k = 'uid')[1].v AS uid,
+         list_transform(list_filter(entries, lambda x: x.k = '_uid'), lambda x: x.v) AS legacy_uids,
+         list_filter(entries, lambda x: x.k = 'v')[1].v AS version,
+         TRY_CAST(list_filter(entries, lambda x: x.k = 'ts')[1].v AS BIGINT) AS first_seen_ms,
+         TRY_CAST(list_filter(entries, lambda x: x.k = 'hc')[1].v AS INTEGER) AS cookie_hc
+  FROM e
+)
+"""
+
+DECODE_VISITOR_COOKIES_SQL = _COOKIE_CTES + "SELECT * FROM cookies"
+
+LEGACY_UID_LINKS_SQL = _COOKIE_CTES + f""",
+hits AS ({DECODE_PIXEL_HITS_SQL})
+SELECT h.merchant, l.legacy_uid, c.uid, min(h.log_time) AS first_log_time, count(DISTINCT h.hit_id) AS hits
+FROM cookies c, unnest(c.legacy_uids) AS l(legacy_uid), hits h
+WHERE h.hit_id = c.hit_id AND l.legacy_uid IS NOT NULL AND l.legacy_uid <> '' AND c.uid IS NOT NULL AND c.uid <> ''
+GROUP BY ALL
+"""
+
+CONVERSION_ORDERS_SQL = f"""
+WITH d AS ({DECODE_PIXEL_HITS_SQL}),
+o AS (SELECT * FROM d WHERE is_conversion = 1 AND order_id IS NOT NULL AND order_id <> '')
+SELECT merchant, order_id,
+       arg_min(uid, (log_time, hit_id)) AS uid,
+       arg_min(basket_value, (log_time, hit_id)) AS basket_value,
+       min(log_time) AS first_log_time,
+       count(DISTINCT hit_id) AS hits, count(DISTINCT basket_value) AS "values"
+FROM o GROUP BY merchant, order_id
+"""
+
+FORMAT_EVENT_TIMES_SQL = """
+SELECT log_time, strftime(timezone('America/Chicago', make_timestamptz(log_time * 1000)), '%Y-%m-%d %H:%M:%S') AS shown
+FROM (SELECT DISTINCT log_time FROM visit_events)
+"""

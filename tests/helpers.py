@@ -34,6 +34,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) == 1):
+        return str([_norm(x) for x in list(v)])
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -59,6 +59,12 @@ CASES = [
     (jobs.save_analysis, R.SAVE_ANALYSIS_SQL),
     (jobs.export_report, R.EXPORT_REPORT_SQL),
     (jobs.drivers_per_merchant, R.DRIVERS_PER_MERCHANT_SQL),
+    (jobs.decode_pixel_hits, R.DECODE_PIXEL_HITS_SQL),
+    (jobs.decode_visitor_cookies, R.DECODE_VISITOR_COOKIES_SQL),
+    (jobs.legacy_uid_links, R.LEGACY_UID_LINKS_SQL),
+    (jobs.conversion_orders, R.CONVERSION_ORDERS_SQL),
+    (jobs.format_event_times, R.FORMAT_EVENT_TIMES_SQL),
+    (jobs.ingest_pixel_hits_stream, R.DECODE_PIXEL_HITS_SQL),
 ]
 
 
