@@ -55,9 +55,20 @@ def clean_attributes(events: DataFrame, fields: Iterable[str] | None = None) ->
     return events.withColumns({f: cleaned(F.col(f)) for f in fields})
 
 
+def prepared(col: Column, field: str) -> Column:
+    """Normalised value, NULL for blank spellings.
+
+    A normalised value is already trimmed and lower-cased, so the blank test
+    compares it directly instead of normalising it again.
+    """
+    n = normalized(col, field)
+    return F.when(~n.isin(*BLANK_SPELLINGS), n)
+
+
 def prepare_attributes(events: DataFrame) -> DataFrame:
     """Normalise, then clean: the form in which events are analysed."""
-    return clean_attributes(normalize_events(events), NORMALIZED_FIELDS)
+    fields = [f for f in NORMALIZED_FIELDS if f in events.columns]
+    return events.withColumns({f: prepared(F.col(f), f) for f in fields})
 
 
 def html_escape(col: Column) -> Column:

@@ -3,15 +3,17 @@
 A window partitioned by visitor sends all of one visitor's rows to one task;
 a monitoring client can hold a large share of all rows.  Instead, rows are
 globally sorted (range partitioning spreads one visitor over many
-partitions), the sorted rows are checkpointed so every later pass sees the
-same partitions, and running values are computed per sorted partition with
-windows over ``_pid`` (bounded by partition size).  What must cross a
+partitions), the sorted rows are materialised so every later pass sees the
+same rows and ids, and running values are computed per sorted partition with
+windows over ``_pid`` (bounded by the rows-per-partition setting).  What must cross a
 partition boundary (a count, the last or first row) is carried through a
 per-partition summary whose size is the number of partitions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,23 @@ from goalpath.storage import cut_lineage
 PID = "_pid"
 MID = "_mid"
 
+# Rows per sorted partition: bounds the size of every partition-local window.
+ROWS_PER_PARTITION_CONF = "goalpath.sequence.rowsPerPartition"
+DEFAULT_ROWS_PER_PARTITION = 2_000_000
+
 
 def sorted_with_ids(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Globally sort and tag rows with their sorted partition and row id; checkpointed."""
-    tagged = df.orderBy(*order).withColumns({
+    """Globally sort and tag rows with their sorted partition and row id; materialised.
+
+    The number of range partitions follows the row count, so each sorted
+    partition holds at most about ``goalpath.sequence.rowsPerPartition`` rows
+    whatever the shuffle settings; one key with many rows spans several
+    partitions because the sort key also orders rows within the key.
+    """
+    spark = df.sparkSession
+    per_part = int(spark.conf.get(ROWS_PER_PARTITION_CONF, str(DEFAULT_ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(df.count() / per_part))
+    tagged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumns({
         PID: F.spark_partition_id(),
         MID: F.monotonically_increasing_id(),
     })

@@ -77,3 +77,18 @@ def test_matches_reference_sql(spark, job, sql, scale):
 
 def test_sf0001_flagship_has_rows(spark):
     assert jobs.conversion_drivers(spark, sf_dir("sf0.001")).count() >= 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.sessionize, R.SESSIONIZE_SQL),
+    (jobs.transition_graph, R.TRANSITION_GRAPH_SQL),
+    (jobs.user_timeline, R.USER_TIMELINE_SQL),
+    (jobs.exit_rates_from_events, R.EXIT_RATES_FROM_EVENTS_SQL),
+], ids=["sessionize", "transition_graph", "user_timeline", "exit_rates_from_events"])
+def test_ordered_jobs_with_small_sorted_partitions(spark, job, sql):
+    d = sf_dir("odd")
+    spark.conf.set("goalpath.sequence.rowsPerPartition", "700")
+    try:
+        assert_same_rows(job(spark, d), duck(d, sql))
+    finally:
+        spark.conf.unset("goalpath.sequence.rowsPerPartition")

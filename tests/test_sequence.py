@@ -1,8 +1,8 @@
 """Distributed ordered scans agree with a brute-force pandas model.
 
 The rows include a hot visitor holding most rows, ties in time, and NULL
-visitor ids; the shuffle partition count is raised so that one visitor spans
-several sorted partitions.
+visitor ids; sorted partitions are kept small so that one visitor spans
+several of them.
 """
 
 import random
@@ -36,12 +36,10 @@ def events(spark):
 
 @pytest.fixture()
 def many_partitions(spark):
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Small sorted partitions, so one visitor spans many of them."""
+    spark.conf.set("goalpath.sequence.rowsPerPartition", "37")
     yield
-    spark.conf.set("spark.sql.shuffle.partitions", old)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.unset("goalpath.sequence.rowsPerPartition")
 
 
 def test_global_positions(spark, events, many_partitions):
@@ -92,3 +90,10 @@ def test_transition_graph_laws(spark, events, many_partitions):
     assert (node == src).all()
     visits = V.sessionize(events.distinct()).select("uid", "visit_no").distinct().count()
     assert edges[edges["event2"] == '"EXIT"']["num_pairs"].sum() == visits
+
+
+def test_hot_visitor_spans_partitions(spark, events, many_partitions):
+    from goalpath.operators.sequence import PID, sorted_with_ids
+
+    s = sorted_with_ids(events.where("uid = 'hot'").select("uid", "log_time"), [F.col("uid"), F.col("log_time")])
+    assert s.select(PID).distinct().count() >= 10

@@ -129,12 +129,14 @@ def test_graph_stream_in_many_drops_equals_batch_graph(spark, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    spark.conf.set("goalpath.sequence.rowsPerPartition", "500")
     parts = events.randomSplit([1.0] * 4, seed=11)
     for k, part in enumerate(parts):
         # each drop holds rows from the whole time range, so most rows arrive "late"
         drop_parts(part, str(src), f"d{k}", 1)
         stream = SI.parquet_stream(spark, str(src), events.schema, max_files_per_trigger=1)
         run(SG.transition_graph_stream(stream, sink, ckpt))
+    spark.conf.unset("goalpath.sequence.rowsPerPartition")
     got = SG.current_graph(spark, sink)
     want = V.transition_graph(events)
     cols = ["merchant", "url1", "event1", "url2", "event2", "num_pairs", "num_source"]
