@@ -143,3 +143,23 @@ def next_in_order(rows: DataFrame, cols: list[str]) -> DataFrame:
     nxt = F.when(is_last, F.col("_next_first")).otherwise(F.lead(payload).over(w))
     out = rows.join(F.broadcast(carry), PID, "left").withColumn("_next", nxt)
     return out.withColumns({f"next_{c}": F.col("_next")[c] for c in cols}).drop("_next", "_next_first")
+
+
+def running_sum_within(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over the earlier rows of each key group (the row itself excluded).
+
+    A running sum over the global order, minus the running sum at the group's
+    first row; both come from partition-local windows and per-partition
+    offsets, so no window is partitioned by the (possibly hot) key.
+    """
+    s = sorted_with_ids(df, [*[F.col(k) for k in keys], *order])
+    w = Window.partitionBy(PID).orderBy(MID).rowsBetween(Window.unboundedPreceding, -1)
+    local = s.withColumn("_before", F.coalesce(F.sum(value).over(w), F.lit(0)))
+    totals = s.groupBy(PID).agg(F.sum(value).alias("_tot"))
+    offsets = exclusive_offsets(totals, "_tot", "_off")
+    glob = local.join(F.broadcast(offsets), PID).withColumn("_g", F.col("_off") + F.col("_before"))
+    # row ids grow along the global order, so the smallest id is the group's first row
+    first = glob.groupBy(*keys).agg(F.min_by("_g", F.col(MID)).alias("_g0"))
+    return glob.join(first, keys).withColumn(name, F.col("_g") - F.col("_g0")).drop(
+        "_before", "_off", "_g", "_g0", PID, MID
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from goalpath.functions.text import prepare_attributes
 from goalpath.operators.drilldown import attribute_condition
-from goalpath.operators.sequence import MID, PID, assign_visits, next_in_order, rank_within
+from goalpath.operators.sequence import MID, PID, assign_visits, next_in_order, rank_within, running_sum_within
 from goalpath.schema import EVENT_COLUMNS, EXIT_NODE, KEY_SEPARATOR, NEXT_EVENT_FIELDS, SESSION_GAP_MS
 
 VISITOR = ["merchant", "uid"]
@@ -142,3 +142,28 @@ def fill_visit_fields(loaded: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
         F.lit(None).cast("bigint").alias("hc_filled"),
     ).drop("landing_url").withColumn("landing_url", F.lit(None).cast("string"))
     return filled.unionByName(unknown, allowMissingColumns=True)
+
+
+def next_events_after(events: DataFrame, anchor: dict[str, object], include_url: bool = False,
+                      limit: int = 1000) -> DataFrame:
+    """What happened later in the visits where an anchor event occurred.
+
+    Like :func:`next_events`, but a row pairs only with the anchors of its
+    stored visit that happened strictly earlier.  Anchors are counted per
+    ``(visit, log_time)`` and summed over earlier times with a distributed
+    running sum, so the weight of every row is found without pairing rows.
+    """
+    visit = ["merchant", "uid", "visit_id"]
+    rows = prepare_attributes(events.where(F.col("uid").isNotNull() & F.col("visit_id").isNotNull()))
+    is_anchor = attribute_condition(rows, anchor).cast("long")
+    per_time = rows.groupBy(*visit, "log_time").agg(F.sum(is_anchor).alias("_a"))
+    earlier = running_sum_within(per_time, visit, [F.col("log_time")], "_a", "_earlier").where(F.col("_earlier") > 0)
+    fields = (["url"] if include_url else []) + NEXT_EVENT_FIELDS
+    paired = rows.join(earlier.select(*visit, "log_time", "_earlier"), [*visit, "log_time"]).groupBy(*fields).agg(
+        F.sum("_earlier").cast("bigint").alias("pairs")
+    )
+    order = [F.col("pairs").desc(), *[F.col(f).asc_nulls_last() for f in fields]]
+    top = paired.orderBy(*order).limit(limit)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "position", *fields, "pairs"
+    )

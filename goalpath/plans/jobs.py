@@ -298,6 +298,12 @@ def next_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.next_events(events, {"name_attr": "add_to_cart"})
 
 
+def next_events_after_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-events report counting only rows strictly later than the add-to-cart anchor."""
+    events = visit_events(spark, data_dir).where(F.col("merchant") == EXAMPLE_RUN.merchant)
+    return V.next_events_after(events, {"name_attr": "add_to_cart"})
+
+
 
 # ---- event clean-up and enrichment -----------------------------------------------
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:

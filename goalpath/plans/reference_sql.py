@@ -806,3 +806,8 @@ FORMAT_EVENT_TIMES_SQL = """
 SELECT log_time, strftime(timezone('America/Chicago', make_timestamptz(log_time * 1000)), '%Y-%m-%d %H:%M:%S') AS shown
 FROM (SELECT DISTINCT log_time FROM visit_events)
 """
+
+
+NEXT_EVENTS_AFTER_ANCHOR_SQL = NEXT_EVENTS_REPORT_SQL.replace(
+    "WHERE a.name_attr = 'add_to_cart'", "WHERE a.name_attr = 'add_to_cart' AND b.log_time > a.log_time"
+)

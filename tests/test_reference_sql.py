@@ -65,6 +65,7 @@ CASES = [
     (jobs.conversion_orders, R.CONVERSION_ORDERS_SQL),
     (jobs.format_event_times, R.FORMAT_EVENT_TIMES_SQL),
     (jobs.ingest_pixel_hits_stream, R.DECODE_PIXEL_HITS_SQL),
+    (jobs.next_events_after_anchor, R.NEXT_EVENTS_AFTER_ANCHOR_SQL),
 ]
 
 
@@ -84,7 +85,8 @@ def test_sf0001_flagship_has_rows(spark):
     (jobs.transition_graph, R.TRANSITION_GRAPH_SQL),
     (jobs.user_timeline, R.USER_TIMELINE_SQL),
     (jobs.exit_rates_from_events, R.EXIT_RATES_FROM_EVENTS_SQL),
-], ids=["sessionize", "transition_graph", "user_timeline", "exit_rates_from_events"])
+    (jobs.next_events_after_anchor, R.NEXT_EVENTS_AFTER_ANCHOR_SQL),
+], ids=["sessionize", "transition_graph", "user_timeline", "exit_rates_from_events", "next_events_after_anchor"])
 def test_ordered_jobs_with_small_sorted_partitions(spark, job, sql):
     d = sf_dir("odd")
     spark.conf.set("goalpath.sequence.rowsPerPartition", "700")
