@@ -95,3 +95,8 @@ def base_domain(host_col: Column) -> Column:
 def defuse_login_key(url: Column) -> Column:
     """Rename every ``loginkey`` to ``lk`` so a report link cannot log anyone in."""
     return F.replace(url, F.lit("loginkey"), F.lit("lk"))
+
+
+def fill_ref_domain(ref_domain: Column, referrer: Column) -> Column:
+    """Keep a stored referrer domain; where it is missing, derive the referrer's base domain."""
+    return F.coalesce(ref_domain, base_domain(host(referrer)))

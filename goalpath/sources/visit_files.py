@@ -9,7 +9,7 @@ reason instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,3 +124,36 @@ def append_visit_files(lines: DataFrame, merchants: DataFrame, events_path: str,
     parsed.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")
     ).write.mode("append").parquet(quarantine_path)
+
+
+def read_visit_lines(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
+    """Raw lines of visit files as ``(file_name, line_no, line)``.
+
+    ``file_name`` is the path relative to ``root`` (``incoming/<merchant>/...``)
+    and ``line_no`` the 1-based line number within the file, numbered with a
+    distributed ordered scan so a very large file is not one task.
+    """
+    from goalpath.operators.sequence import rank_within
+
+    # a file may be read as several splits packed into partitions in any
+    # order; within one split rows keep file order, so (split start, row id)
+    # orders a file's lines
+    raw = spark.read.text(paths).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_uri"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    prefix = root.rstrip("/") + "/"
+    named = raw.withColumn(
+        "file_name",
+        F.regexp_replace(F.regexp_replace(F.col("_uri"), r"^file:(//)?", ""), "^" + _regex_quote(prefix), ""),
+    )
+    numbered = rank_within(named, ["file_name"], [F.col("_block"), F.col("_pos")], "line_no")
+    return numbered.select("file_name", F.col("line_no").cast("long"), "line")
+
+
+def _regex_quote(text: str) -> str:
+    import re
+
+    return re.escape(text)

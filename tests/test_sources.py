@@ -74,3 +74,45 @@ def test_pixel_hits(spark):
     assert sorted((x.legacy_uid, x.uid, x.hits) for x in links) == [("_7", "42", 1), ("_8", "42", 1)]
     orders = PX.conversion_orders(decoded).collect()
     assert [(o.order_id, o.uid, o.basket_value, o.hits) for o in orders] == [("SO-1", "42", 12.5, 1)]
+
+
+def test_visit_files_from_paths_round_trip(spark, tmp_path):
+    from goalpath.sources.visit_files import read_visit_lines
+
+    merchants = spark.createDataFrame(MERCHANTS, MERCHANT_SCHEMA)
+    folder = tmp_path / "incoming" / "shop"
+    folder.mkdir(parents=True)
+    lines = [line22(uid=f"u{k}", log_time=str(10 + k)) for k in range(25)] + [line22(log_time="bad")]
+    (folder / "visits_20260901_p000.tsv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    spark.conf.set("goalpath.sequence.rowsPerPartition", "7")
+    try:
+        raw = read_visit_lines(spark, str(folder), str(tmp_path))
+        rows = raw.orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("goalpath.sequence.rowsPerPartition")
+    assert [r.line_no for r in rows] == list(range(1, 27))
+    assert {r.file_name for r in rows} == {"incoming/shop/visits_20260901_p000.tsv"}
+    assert [r.line for r in rows] == lines
+    loaded = VF.load_visit_files(raw, merchants)
+    assert loaded.count() == 25
+    assert {r.uid for r in loaded.collect()} == {f"u{k}" for k in range(25)}
+
+
+def test_transition_files_round_trip(spark, tmp_path):
+    from goalpath.sources.transitions import FILE_COLUMNS, read_transition_files, write_transition_files
+
+    edges = spark.createDataFrame(
+        [("/a", '"etype=pageview"', '"EXIT"', '"EXIT"', 3, 5), ("/a", '"etype=pageview"', "/b", '"x=1"', 2, None)],
+        "url1 string, event1 string, url2 string, event2 string, num_pairs int, num_source int")
+    write_transition_files(edges, str(tmp_path / "graph"))
+    back = read_transition_files(spark, str(tmp_path / "graph"))
+    assert sorted(map(tuple, back.select(FILE_COLUMNS).collect())) == sorted(map(tuple, edges.collect()))
+
+
+def test_fill_ref_domain(spark):
+    from goalpath.functions.links import fill_ref_domain
+
+    df = spark.createDataFrame([(None, "https://news.example.co.uk/x"), ("kept.example", "https://a.example/")],
+                               "ref_domain string, referrer string")
+    got = [r.d for r in df.select(fill_ref_domain(F.col("ref_domain"), F.col("referrer")).alias("d")).collect()]
+    assert got == ["example.co.uk", "kept.example"]
