@@ -67,12 +67,17 @@ def expand_runs(runs: DataFrame) -> DataFrame:
     """Dense rows, one per integer threshold, from run rows.
 
     Long runs are cut into chunks of at most ``EXPAND_CHUNK`` thresholds so no
-    single generated array grows with the data.
+    single generated array grows with the data, and the chunks are spread
+    over tasks by hash before they are expanded: a feature whose largest
+    count is huge (one very active visitor) is not generated by one task.
     """
     length = F.col("i_end") - F.col("i_start") + 1
+    # an explicit partition count: adaptive execution would otherwise merge
+    # these few, small chunk rows back into one task before they expand
+    spread = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunked = runs.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((length - 1) / EXPAND_CHUNK).cast("bigint")))
-    )
+    ).repartition(spread, *[F.col(c) for c in FEATURE], F.col("i_start"), F.col("_chunk"))
     lo = F.col("i_start") + F.col("_chunk") * EXPAND_CHUNK
     hi = F.least(F.col("i_end"), lo + EXPAND_CHUNK - 1)
     return chunked.withColumn("i", F.explode(F.sequence(lo, hi))).drop("_chunk", "i_start", "i_end")
