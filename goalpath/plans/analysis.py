@@ -91,8 +91,11 @@ class Analysis:
 
     @cached_property
     def segment_events(self) -> DataFrame:
-        """Drill-down event set: analysed rows, exact repeats removed, raw values."""
-        return C.segment_events(self.kept)
+        """Drill-down event set: analysed rows, exact repeats removed, raw values.
+
+        Materialised once as the run's event table; every drill-down reads it.
+        """
+        return cut_lineage(C.segment_events(self.kept), "events")
 
     @cached_property
     def drill_events(self) -> DataFrame:

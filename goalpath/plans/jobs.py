@@ -32,7 +32,7 @@ from goalpath.streaming import cohort as SC
 from goalpath.streaming import graph as SG
 from goalpath.streaming import ingest as SI
 from goalpath.sources import reports as REP
-from goalpath.storage import join_path, new_run_dir, workspace_root
+from goalpath.storage import cut_lineage, join_path, new_run_dir, workspace_root
 from goalpath.sources import visit_files as VF
 from goalpath.plans.analysis import DRIVER_COLUMNS, Analysis, RunSpec
 from goalpath.schema import CURVE_COLUMNS
@@ -172,9 +172,24 @@ def journey_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(example_analysis(spark, data_dir).journey)
 
 
-def conversion_drivers(spark: SparkSession, data_dir: str, spec: RunSpec = EXAMPLE_RUN) -> DataFrame:
-    """The flagship driver table of one run."""
-    return example_analysis(spark, data_dir, spec).drivers.select(*DRIVER_COLUMNS)
+def conversion_drivers(spark: SparkSession, data_dir: str, spec: RunSpec = EXAMPLE_RUN,
+                       analyst: str | None = None) -> DataFrame:
+    """The flagship: a full run for one analyst.
+
+    Saves the run's cohort, count and event tables in the analyst's
+    workspace (replacing their previous run), writes the summary, driver
+    table and curves as report files there, and returns the driver table as
+    written.  An empty class or no significant feature gives an empty table
+    with the full schema.
+    """
+    a = example_analysis(spark, data_dir, spec)
+    who = analyst or ANALYST
+    root = workspace_root(spark)
+    REP.save_analysis(_workspace_tables(a), root, who).collect()
+    report = join_path(root, REP.workspace_name(who), "report")
+    drivers = a.drivers.select(*DRIVER_COLUMNS)
+    REP.export_report(_summary(a, spec), drivers, a.top_curves, report)
+    return spark.read.schema(drivers.schema).json(join_path(report, "drivers"))
 
 
 def drivers_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,13 +286,16 @@ def assign_hit_counter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.sessionize(visit_events(spark, data_dir)).select(
+    """Write the events with derived visit columns and return the visit view of them."""
+    visits = cut_lineage(V.sessionize(visit_events(spark, data_dir)), "sessionized-events")
+    return visits.select(
         "merchant", "uid", "log_time", "url", "visit_no", "visit_start", "visit_start_hc", "landing_url"
     )
 
 
 def transition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.transition_graph(visit_events(spark, data_dir))
+    """Write the edge table of the transition graph and return it."""
+    return cut_lineage(V.transition_graph(visit_events(spark, data_dir)), "transition-edges")
 
 
 def exit_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,8 +333,9 @@ def clean_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct event rows with the number of copies of each."""
-    return visit_events(spark, data_dir).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Write the de-duplicated event table (distinct rows with their copy count) and return it."""
+    deduped = visit_events(spark, data_dir).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return cut_lineage(deduped, "deduplicated-events")
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,13 +385,19 @@ def format_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- visit files and pixel hits --------------------------------------------------
 def load_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return VF.load_visit_files(read_table(spark, data_dir, "visit_file_lines"), read_table(spark, data_dir, "merchants"))
+    """Append the visit-file lines to a new event table, quarantining bad lines; return the table."""
+    run = new_run_dir(spark, "visit-load")
+    events, quarantine = join_path(run, "events"), join_path(run, "quarantine")
+    VF.append_visit_files(read_table(spark, data_dir, "visit_file_lines"), read_table(spark, data_dir, "merchants"),
+                          events, quarantine)
+    return spark.read.parquet(events).select(*VF.LOADED_COLUMNS)
 
 
 def fill_visit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded visit-file rows completed with derived hit counters and visits."""
-    loaded = load_visit_files(spark, data_dir)
-    return V.fill_visit_fields(loaded).select(
+    """Write loaded visit-file rows completed with derived hit counters and visits; return them."""
+    loaded = VF.load_visit_files(read_table(spark, data_dir, "visit_file_lines"), read_table(spark, data_dir, "merchants"))
+    completed = cut_lineage(V.fill_visit_fields(loaded), "completed-events")
+    return completed.select(
         "file_name", "line_no", "uid", "log_time", "url", "hc_filled", "visit_no", "visit_start",
         "landing_url", "derived_hc",
     )
