@@ -70,7 +70,12 @@ class Analysis:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return C.visitor_labels(self.events, F.col(C.SEGMENT_FLAG), F.col(C.GOAL_FLAG))
+        """One row per visitor with segment and goal flags, materialised once.
+
+        The cohort, the class totals, the summary and the analysed rows all
+        start from it, so the events are scanned for labels only once.
+        """
+        return cut_lineage(C.visitor_labels(self.events, F.col(C.SEGMENT_FLAG), F.col(C.GOAL_FLAG)), "labels")
 
     @cached_property
     def cohort(self) -> DataFrame:
