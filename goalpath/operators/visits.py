@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from goalpath.functions.text import prepare_attributes
 from goalpath.operators.drilldown import attribute_condition
-from goalpath.operators.sequence import MID, PID, assign_visits, next_in_order, rank_within, running_sum_within
+from goalpath.operators.sequence import (
+    MID, PID, assign_visits, next_in_order, rank_within, running_sum_within, sorted_with_ids,
+)
 from goalpath.schema import EVENT_COLUMNS, EXIT_NODE, KEY_SEPARATOR, NEXT_EVENT_FIELDS, SESSION_GAP_MS
+from goalpath.storage import cut_lineage
 
 VISITOR = ["merchant", "uid"]
 NODE_FIELDS = ["etype", "element", "element_txt", "css_class", "name_attr"]
@@ -40,26 +43,44 @@ def node_event(fields: list[str] = NODE_FIELDS) -> Column:
     return F.concat(F.lit('"'), F.concat_ws(KEY_SEPARATOR, *pairs), F.lit('"'))
 
 
-def visit_edges(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """One edge per event: to the next event of its visit, or to the exit node.
+def consecutive_edges(rows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """One edge per row: to the visitor's next row when it follows within the gap, else to the exit.
 
-    Exact repeated rows count once; attributes are normalised and cleaned;
-    visits follow the inactivity-gap rule.
+    ``rows`` holds ``merchant, uid, log_time, hc, url, event``.  A row's next
+    row starts a new visit exactly when the gap to it is longer than
+    ``gap_ms`` (or the visitor changes), so no visit numbers are needed: one
+    global sort and one partition-local pass.
     """
-    rows = prepare_attributes(events.where(F.col("uid").isNotNull()).select(*EVENT_COLUMNS).distinct())
-    rows = rows.select(*VISITOR, "log_time", "hc", "url", node_event().alias("event"))
-    tie = [F.col("hc").asc_nulls_last(), F.col("url").asc_nulls_last(), F.col("event").asc_nulls_last()]
-    visits = assign_visits(rows, VISITOR, gap_ms, tie)
-    linked = next_in_order(visits, ["_visit_gid", "url", "event"])
-    same = F.coalesce(F.col("next__visit_gid") == F.col("_visit_gid"), F.lit(False))
+    order = [*[F.col(k) for k in VISITOR], F.col("log_time"), F.col("hc").asc_nulls_last(),
+             F.col("url").asc_nulls_last(), F.col("event").asc_nulls_last()]
+    linked = next_in_order(sorted_with_ids(rows, order), ["merchant", "uid", "log_time", "url", "event"])
+    same = (
+        F.coalesce((F.col("next_merchant") == F.col("merchant")) & (F.col("next_uid") == F.col("uid")), F.lit(False))
+        & ((F.col("next_log_time") - F.col("log_time")) <= gap_ms)
+    )
     return linked.select(
-        *VISITOR,
-        F.col("url").alias("url1"), F.col("event").alias("event1"),
+        *VISITOR, F.col("url").alias("url1"), F.col("event").alias("event1"),
         F.when(same, F.col("next_url")).otherwise(F.lit(EXIT_NODE)).alias("url2"),
         F.when(same, F.col("next_event")).otherwise(F.lit(EXIT_NODE)).alias("event2"),
     )
 
 
+def graph_nodes(events: DataFrame) -> DataFrame:
+    """Distinct raw rows with a visitor, as graph nodes ``(url, event)`` with time and ``hc``."""
+    rows = prepare_attributes(events.where(F.col("uid").isNotNull()).select(*EVENT_COLUMNS).distinct())
+    return rows.select(*VISITOR, "log_time", "hc", "url", node_event().alias("event"))
+
+
+def visit_edges(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """One edge per event: to the next event of its visit, or to the exit node.
+
+    Exact repeated rows count once; attributes are normalised and cleaned;
+    visits follow the inactivity-gap rule.  The de-duplicated nodes are
+    materialised once, because the ordered scan counts and then sorts them.
+    """
+    return consecutive_edges(cut_lineage(graph_nodes(events), "graph-nodes"), gap_ms)
+
+
 EDGE = ["merchant", "url1", "event1", "url2", "event2"]
 
 

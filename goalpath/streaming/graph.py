@@ -26,10 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalpath.functions.text import prepare_attributes
-from goalpath.operators.sequence import next_in_order, sorted_with_ids
-from goalpath.operators.visits import EDGE, node_event
-from goalpath.schema import EVENT_COLUMNS, EVENT_SCHEMA, EXIT_NODE, SESSION_GAP_MS
+from goalpath.operators.visits import EDGE, consecutive_edges, graph_nodes
+from goalpath.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION_GAP_MS
 from goalpath.storage import join_path
 
 VISITOR = ["merchant", "uid"]
@@ -69,27 +67,6 @@ def current_graph(spark: SparkSession, sink: str) -> DataFrame:
     return edge_table(edges, "num_pairs")
 
 
-def _edges(rows: DataFrame, gap_ms: int) -> DataFrame:
-    """One edge per row: to the next row of the same visitor within the gap, else to the exit."""
-    order = [*[F.col(k) for k in VISITOR], F.col("log_time"), F.col("hc").asc_nulls_last(),
-             F.col("url").asc_nulls_last(), F.col("event").asc_nulls_last()]
-    linked = next_in_order(sorted_with_ids(rows, order), ["merchant", "uid", "log_time", "url", "event"])
-    same = (
-        F.coalesce((F.col("next_merchant") == F.col("merchant")) & (F.col("next_uid") == F.col("uid")), F.lit(False))
-        & ((F.col("next_log_time") - F.col("log_time")) <= gap_ms)
-    )
-    return linked.select(
-        "merchant", F.col("url").alias("url1"), F.col("event").alias("event1"),
-        F.when(same, F.col("next_url")).otherwise(F.lit(EXIT_NODE)).alias("url2"),
-        F.when(same, F.col("next_event")).otherwise(F.lit(EXIT_NODE)).alias("event2"),
-    )
-
-
-def _nodes(raw: DataFrame) -> DataFrame:
-    prepared = prepare_attributes(raw)
-    return prepared.select(*VISITOR, "log_time", "hc", "url", node_event().alias("event"))
-
-
 def _buckets(t: Column, gap_ms: int) -> Column:
     return F.floor(t / gap_ms)
 
@@ -106,9 +83,9 @@ def graph_changes(new_raw: DataFrame, stored: DataFrame, gap_ms: int = SESSION_G
         probe, [*VISITOR, "_b"], "left_semi"
     ).select(*EVENT_COLUMNS).distinct()
     fresh = batch.subtract(near)
-    added = _edges(_nodes(near.unionByName(fresh)), gap_ms).withColumn("_w", F.lit(1))
-    removed = _edges(_nodes(near), gap_ms).withColumn("_w", F.lit(-1))
-    change = added.unionByName(removed).groupBy(*EDGE).agg(F.sum("_w").cast("long").alias("num_pairs")).where(
+    added = consecutive_edges(graph_nodes(near.unionByName(fresh)), gap_ms).withColumn("_w", F.lit(1))
+    removed = consecutive_edges(graph_nodes(near), gap_ms).withColumn("_w", F.lit(-1))
+    change = added.drop("uid").unionByName(removed.drop("uid")).groupBy(*EDGE).agg(F.sum("_w").cast("long").alias("num_pairs")).where(
         F.col("num_pairs") != 0
     )
     return fresh, change
