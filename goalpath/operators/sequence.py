@@ -86,15 +86,22 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str)
 def assign_visits(df: DataFrame, visitor: list[str], gap_ms: int, tiebreak: list[Column]) -> DataFrame:
     """Split each visitor's rows into visits at inactivity gaps longer than ``gap_ms``.
 
-    Adds ``visit_no`` (1.. per visitor in time order), ``visit_start``,
-    ``visit_start_hc`` and ``landing_url`` from each visit's first row, and
-    the global visit index ``_visit_gid`` plus the sort ids ``_pid``/``_mid``.
+    Adds ``visit_no`` (1.. per visitor in time order) and ``visit_start``,
+    ``visit_start_hc``, ``landing_url`` from each visit's first row.  Visit
+    starts, their running count and the first row's fields are carried
+    forward in partition-local windows over the sorted rows; what crosses a
+    partition boundary (the previous row, the open visit, the current
+    visitor's first visit) comes from per-partition summaries.  No join on a
+    visitor or visit key is needed, so a hot visitor or visit is no problem.
     """
     order = [*[F.col(k) for k in visitor], F.col("log_time"), *tiebreak]
     s = sorted_with_ids(df, order)
     who = F.struct(*[F.col(k) for k in visitor])
     w = Window.partitionBy(PID).orderBy(MID)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = _pid_order().rowsBetween(Window.unboundedPreceding, -1)
 
+    # previous row across a partition boundary: the last row of the previous partition
     last_rows = s.groupBy(PID).agg(
         F.max_by(F.struct(who.alias("v"), F.col("log_time").alias("t")), F.col(MID)).alias("_last")
     )
@@ -102,32 +109,47 @@ def assign_visits(df: DataFrame, visitor: list[str], gap_ms: int, tiebreak: list
     first_in_part = F.row_number().over(w) == 1
     prev_v = F.when(first_in_part, F.col("_carry.v")).otherwise(F.lag(who).over(w))
     prev_t = F.when(first_in_part, F.col("_carry.t")).otherwise(F.lag("log_time").over(w))
-    starts = s.join(F.broadcast(carry), PID, "left").withColumn(
-        "_start",
-        (prev_v.isNull() | (prev_v != who) | ((F.col("log_time") - prev_t) > gap_ms)).cast("int"),
-    )
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn("_local_starts", F.sum("_start").over(running)).drop("_carry")
-    per_part = starts.groupBy(PID).agg(F.sum("_start").alias("_ns"))
-    offsets = exclusive_offsets(per_part, "_ns", "_soff")
-    rows = starts.join(F.broadcast(offsets), PID).withColumn(
+    marked = s.join(F.broadcast(carry), PID, "left").withColumns({
+        "_new_visitor": (prev_v.isNull() | (prev_v != who)).cast("int"),
+        "_start": (prev_v.isNull() | (prev_v != who) | ((F.col("log_time") - prev_t) > gap_ms)).cast("int"),
+    }).drop("_carry")
+    marked = marked.withColumn("_local_starts", F.sum("_start").over(running))
+
+    # global visit index: starts in earlier partitions plus the running count here
+    starts_per_part = marked.groupBy(PID).agg(F.sum("_start").alias("_ns"))
+    gid = marked.join(F.broadcast(exclusive_offsets(starts_per_part, "_ns", "_soff")), PID).withColumn(
         "_visit_gid", F.col("_soff") + F.col("_local_starts")
     ).drop("_soff", "_local_starts")
 
-    visits = rows.where(F.col("_start") == 1).select(
-        "_visit_gid", *visitor,
+    info = F.struct(
         F.col("log_time").alias("visit_start"),
         F.col("hc").alias("visit_start_hc"),
         F.col("url").alias("landing_url"),
     )
-    first_visit = visits.groupBy(*visitor).agg(F.min("_visit_gid").alias("_first_gid"))
-    visits = visits.join(first_visit, visitor).select(
-        "_visit_gid",
-        (F.col("_visit_gid") - F.col("_first_gid") + 1).cast("int").alias("visit_no"),
-        "visit_start", "visit_start_hc", "landing_url",
+    # open visit and current visitor's first visit, carried from earlier partitions
+    summary = gid.groupBy(PID).agg(
+        F.max(F.when(F.col("_start") == 1, F.struct(F.col(MID).alias("m"), info.alias("i")))).alias("_open"),
+        F.max(F.when(F.col("_new_visitor") == 1, F.col("_visit_gid"))).alias("_vfirst"),
+    )
+    carries = summary.select(
+        PID,
+        F.last(F.col("_open.i"), ignorenulls=True).over(before).alias("_carry_info"),
+        F.last("_vfirst", ignorenulls=True).over(before).alias("_carry_first"),
+    )
+    out = gid.join(F.broadcast(carries), PID, "left")
+    visit = F.coalesce(F.last(F.when(F.col("_start") == 1, info), ignorenulls=True).over(running), F.col("_carry_info"))
+    first_gid = F.coalesce(
+        F.last(F.when(F.col("_new_visitor") == 1, F.col("_visit_gid")), ignorenulls=True).over(running),
+        F.col("_carry_first"),
     )
-    drop_cols = [c for c in ("landing_url",) if c in rows.columns]
-    return rows.drop("_start", *drop_cols).join(visits, "_visit_gid")
+    out = out.withColumns({"_visit": visit, "_first_gid": first_gid})
+    drop_cols = [c for c in ("landing_url",) if c in df.columns]
+    return out.drop(*drop_cols).withColumns({
+        "visit_no": (F.col("_visit_gid") - F.col("_first_gid") + 1).cast("int"),
+        "visit_start": F.col("_visit.visit_start"),
+        "visit_start_hc": F.col("_visit.visit_start_hc"),
+        "landing_url": F.col("_visit.landing_url"),
+    }).drop("_visit", "_first_gid", "_carry_info", "_carry_first", "_start", "_new_visitor")
 
 
 def next_in_order(rows: DataFrame, cols: list[str]) -> DataFrame:
