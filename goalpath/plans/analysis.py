@@ -20,7 +20,7 @@ from goalpath.operators import cohort as C
 from goalpath.operators import features as FT
 from goalpath.operators import scoring as S
 from goalpath.storage import cut_lineage
-from goalpath.schema import CURVE_COLUMNS, DEFAULT_MIN_SIGNIFICANCE, DEFAULT_TOP_K, EVENT_COLUMNS, METRIC_COLUMNS
+from goalpath.schema import CURVE_COLUMNS, DEFAULT_MIN_SIGNIFICANCE, DEFAULT_TOP_K, EVENT_COLUMNS
 
 PREVIEW_FIELDS = ["element", "element_txt", "css_class", "href", "img_src", "label", "name_attr"]
 DRIVER_COLUMNS = [
