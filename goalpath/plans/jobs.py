@@ -60,12 +60,12 @@ def _single(df: DataFrame) -> DataFrame:
 
 # ---- cohort ----------------------------------------------------------------
 def cohort_dry_run(spark: SparkSession, data_dir: str, spec: RunSpec = EXAMPLE_RUN) -> DataFrame:
-    """All visitors, segment visitors and segment visitors who converted."""
-    a = example_analysis(spark, data_dir, spec)
-    return a.summary.select(
-        "merchant", F.lit(spec.segment).alias("segment"), F.lit(spec.goal).alias("goal"),
-        "total_users", "users_considered", "success_users",
-    )
+    """All visitors, segment visitors and segment visitors who converted: always one row.
+
+    A global aggregate over the merchant's visitor labels, so a merchant
+    without events still gets its row of zeros.
+    """
+    return _summary(example_analysis(spark, data_dir, spec), spec)
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,8 +458,13 @@ def save_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(a: Analysis, spec: RunSpec) -> DataFrame:
-    return a.summary.select(
-        "merchant", F.lit(spec.segment).alias("segment"), F.lit(spec.goal).alias("goal"),
+    """The run's one-row summary (a global aggregate, so never empty)."""
+    return a.labels.agg(
+        F.count(F.lit(1)).alias("total_users"),
+        F.count_if("in_segment").alias("users_considered"),
+        F.count_if("converted").alias("success_users"),
+    ).select(
+        F.lit(spec.merchant).alias("merchant"), F.lit(spec.segment).alias("segment"), F.lit(spec.goal).alias("goal"),
         "total_users", "users_considered", "success_users",
     )
 
