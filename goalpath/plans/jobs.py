@@ -12,11 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalpath.operators import cohort as C
-from goalpath.operators import drilldown as D
-from goalpath.operators import features as FT
-from goalpath.operators import reporting as RP
-from goalpath.operators import visits as V
 from goalpath.functions import agents as UA
 from goalpath.functions import links as L
 from goalpath.functions.previews import with_element_preview
@@ -24,19 +19,22 @@ from goalpath.functions.text import clean_attributes as clean_text
 from goalpath.functions.text import normalize_events as normalize_text
 from goalpath.functions.text import prepare_attributes
 from goalpath.functions.times import wall_clock
-from goalpath.schema import EVENT_COLUMNS
+from goalpath.operators import cohort as C
+from goalpath.operators import drilldown as D
+from goalpath.operators import features as FT
 from goalpath.operators import pages as PG
+from goalpath.operators import reporting as RP
+from goalpath.operators import visits as V
+from goalpath.plans.analysis import DRIVER_COLUMNS, Analysis, RunSpec
 from goalpath.plans.requests import serve_requests
+from goalpath.schema import CURVE_COLUMNS, EVENT_COLUMNS
 from goalpath.sources import pixel as PX
+from goalpath.sources import reports as REP
+from goalpath.sources import visit_files as VF
+from goalpath.storage import cut_lineage, join_path, new_run_dir, read_table, workspace_root
 from goalpath.streaming import cohort as SC
 from goalpath.streaming import graph as SG
 from goalpath.streaming import ingest as SI
-from goalpath.sources import reports as REP
-from goalpath.storage import cut_lineage, join_path, new_run_dir, workspace_root
-from goalpath.sources import visit_files as VF
-from goalpath.plans.analysis import DRIVER_COLUMNS, Analysis, RunSpec
-from goalpath.schema import CURVE_COLUMNS
-from goalpath.storage import read_table
 
 EXAMPLE_RUN = RunSpec(
     merchant="lumen-supply",
@@ -205,6 +203,8 @@ def drivers_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- drill-downs ---------------------------------------------------------------
+# Drill-down parameters of the example run: clicks, add-to-cart buttons,
+# buttons in general, and one visitor whose journey is inspected.
 CLICKS = {"etype": "click"}
 ADD_TO_CART_BUTTON = {"element": "button", "name_attr": "add_to_cart"}
 BUTTON = {"element": "button"}
@@ -441,6 +441,7 @@ def page_element_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- workspaces and reports ---------------------------------------------------------
+# The analyst whose workspace the example run is saved in.
 ANALYST = "jo.kim@ops"
 
 
