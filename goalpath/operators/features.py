@@ -93,14 +93,19 @@ def feature_counts(features: DataFrame) -> DataFrame:
 
 
 def feature_support(histogram: DataFrame, totals: DataFrame) -> DataFrame:
-    """Visitors per class holding each feature, for features seen in both classes."""
+    """Visitors per class holding each feature, for features seen in both classes.
+
+    ``totals`` has one row per merchant (or run) and is broadcast: a join
+    keyed only by merchant must never shuffle, since one merchant can hold
+    most rows.
+    """
     per_feature = histogram.groupBy("merchant", "feature").agg(
         F.sum("converters").alias("converters_with"),
         F.sum("others").alias("others_with"),
     )
     return per_feature.where(
         (F.col("converters_with") > 0) & (F.col("others_with") > 0)
-    ).join(totals, "merchant")
+    ).join(F.broadcast(totals), "merchant")
 
 
 def feature_reach(features: DataFrame) -> DataFrame:

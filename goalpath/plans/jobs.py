@@ -194,7 +194,7 @@ def drivers_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver tables of every merchant in one plan, keyed by merchant."""
     spec = RunSpec(None, EXAMPLE_RUN.segment, EXAMPLE_RUN.goal)
     events = visit_events(spark, data_dir).join(
-        read_table(spark, data_dir, "merchants").select("merchant"), "merchant", "left_semi"
+        F.broadcast(read_table(spark, data_dir, "merchants").select("merchant")), "merchant", "left_semi"
     )
     a = Analysis.from_spec(events, spec)
     return a.top.select(

@@ -60,7 +60,7 @@ def parse_visit_lines(lines: DataFrame, merchants: DataFrame) -> DataFrame:
     layouts = merchants.select("merchant", F.col("file_layout").cast("int").alias("_layout"))
     rows = lines.dropDuplicates(["file_name", "line_no"]).withColumn(
         "merchant", F.try_element_at(F.split(F.col("file_name"), "/"), F.lit(2))
-    ).join(layouts, "merchant", "left")
+    ).join(F.broadcast(layouts), "merchant", "left")
     rows = rows.withColumn("_f", F.split(F.col("line"), "\t", -1))
 
     typed: dict[str, Column] = {}
