@@ -75,9 +75,10 @@ def export_report(summary: DataFrame, drivers: DataFrame, curves: DataFrame, pat
     """
     spark = summary.sparkSession
     drivers.write.mode("overwrite").json(join_path(path, "drivers"))
-    # one dataset sorted by (rank, i): no directory per rank, and Parquet
-    # statistics still let a reader skip to one rank's curve
-    curves.select("rank", *CURVE_COLUMNS).orderBy("rank", "i").write.mode("overwrite").parquet(join_path(path, "curves"))
+    # one dataset, each rank's curve in one file and sorted by i: no folder per
+    # rank, and Parquet statistics let a reader skip to one rank's curve
+    curves.select("rank", *CURVE_COLUMNS).repartition("rank").sortWithinPartitions("rank", "i") \
+        .write.mode("overwrite").parquet(join_path(path, "curves"))
     written_drivers = spark.read.schema(drivers.schema).json(join_path(path, "drivers")).count()
     curve_schema = curves.select("rank", *CURVE_COLUMNS).schema
     written_curves = spark.read.schema(curve_schema).parquet(join_path(path, "curves")).count()
