@@ -44,10 +44,12 @@ EXAMPLE_RUN = RunSpec(
 
 
 def visit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event table."""
     return read_table(spark, data_dir, "visit_events")
 
 
 def example_analysis(spark: SparkSession, data_dir: str, spec: RunSpec = EXAMPLE_RUN) -> Analysis:
+    """The example run's Analysis over the event table."""
     return Analysis.from_spec(visit_events(spark, data_dir), spec)
 
 
@@ -67,106 +69,130 @@ def cohort_dry_run(spark: SparkSession, data_dir: str, spec: RunSpec = EXAMPLE_R
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors with a segment event, with their number of matching rows."""
     return _single(C.segment_users(example_analysis(spark, data_dir).labels))
 
 
 def first_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converters with the time of their first goal event and their goal-row count."""
     return _single(C.first_conversions(example_analysis(spark, data_dir).cohort))
 
 
 def non_converters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment visitors who never reached the goal, with their row count."""
     return _single(C.non_converters(example_analysis(spark, data_dir).cohort))
 
 
 def non_converter_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every non-converter, unchanged."""
     a = example_analysis(spark, data_dir)
     return C.non_converter_events(a.events, a.cohort)
 
 
 def pre_conversion_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converters' rows up to and including their first goal event, unchanged."""
     a = example_analysis(spark, data_dir)
     return C.pre_conversion_events(a.events, a.cohort)
 
 
 def segment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drill-down event set: analysed rows without exact repeats, written once."""
     return example_analysis(spark, data_dir).segment_events
 
 
 def user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count table: analysed rows per visitor and attribute combination, written once."""
     return _single(example_analysis(spark, data_dir).counts)
 
 
 # ---- features ----------------------------------------------------------------
 def attribute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Atomic field=value features per visitor, with frequency and first hit counter."""
     return _single(FT.attribute_features(example_analysis(spark, data_dir).counts))
 
 
 def signature_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composite signature features per visitor, with frequency and first hit counter."""
     return _single(FT.signature_features(example_analysis(spark, data_dir).counts))
 
 
 def feature_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders per class of every feature seen in both classes, with the class sizes."""
     return _single(example_analysis(spark, data_dir).support).select(
         "feature", "converters_with", "others_with", "converters_total", "others_total"
     )
 
 
 def feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors with each feature."""
     return _single(FT.feature_reach(example_analysis(spark, data_dir).features))
 
 
 def approx_feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors with each feature, from a distinct-count sketch."""
     return _single(FT.approx_feature_reach(example_analysis(spark, data_dir).features))
 
 
 def first_touch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of the first hit number per feature."""
     return _single(example_analysis(spark, data_dir).first_touch)
 
 
 def first_touch_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the first hit number per feature."""
     return _single(FT.first_touch_quartiles(example_analysis(spark, data_dir).features))
 
 
 def approx_first_touch_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the first hit number per feature, from a quantile sketch."""
     return _single(FT.approx_first_touch_quartiles(example_analysis(spark, data_dir).features))
 
 
 def feature_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One example count row per feature with its page URL and attributes."""
     return _single(FT.feature_exemplars(example_analysis(spark, data_dir).counts))
 
 
 # ---- scoring -----------------------------------------------------------------
 def count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors per class at each count of every supported feature, zero included."""
     return _single(example_analysis(spark, data_dir).count_histogram).select(
         "feature", "n", "converters", "others"
     )
 
 
 def threshold_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion matrix of every feature at every integer threshold."""
     return _single(example_analysis(spark, data_dir).confusion)
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature threshold scored with all metrics."""
     return _single(example_analysis(spark, data_dir).curves)
 
 
 def significant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole curves of the features that reach the significance cut somewhere."""
     return _single(example_analysis(spark, data_dir).significant_curves)
 
 
 def export_all_significant_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole curves of features with a threshold both significant and at mcc >= 0.2."""
     return _single(example_analysis(spark, data_dir).positive_curves(0.2))
 
 
 def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning threshold of each of the seven objectives, per feature."""
     return _single(example_analysis(spark, data_dir).best)
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 500 significant features by best absolute MCC."""
     return _single(example_analysis(spark, data_dir).top)
 
 
 def journey_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percentile band of how early visitors first did each top feature."""
     return _single(example_analysis(spark, data_dir).journey)
 
 
@@ -212,6 +238,7 @@ INSPECTED_VISITOR = "5179943271351949714"
 
 
 def match_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysed events of add-to-cart buttons."""
     rows = D.match_attributes(example_analysis(spark, data_dir).drill_events, ADD_TO_CART_BUTTON)
     return rows.select("uid", "log_time", "hc", "url", "element", "name_attr", "css_class", "element_txt")
 
@@ -232,54 +259,65 @@ def match_features(spark: SparkSession, data_dir: str, max_rank: int = 20) -> Da
 
 
 def event_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks counted by page and element attributes, top 1000."""
     return D.event_breakdown(example_analysis(spark, data_dir).drill_events, CLICKS)
 
 
 def user_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks counted per visitor and element, every group."""
     return D.user_breakdown(example_analysis(spark, data_dir).drill_events, CLICKS)
 
 
 def recommendation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent click groups with preview and URL."""
     return D.recommendation_examples(example_analysis(spark, data_dir).drill_events, CLICKS)
 
 
 def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One visitor's analysed events in time order."""
     return D.user_timeline(example_analysis(spark, data_dir).segment_events, INSPECTED_VISITOR)
 
 
 def quadrant_users_hit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors in the tp and fp cells of element=button at threshold 2."""
     a = example_analysis(spark, data_dir)
     return _single(D.quadrant_users_hit(a.counts, a.cohort, BUTTON, 2))
 
 
 def quadrant_users_miss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors in the fn and tn cells of element=button at threshold 2."""
     a = example_analysis(spark, data_dir)
     return _single(D.quadrant_users_miss(a.counts, a.cohort, BUTTON, 2))
 
 
 # ---- report shaping --------------------------------------------------------------
 def metric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum of every numeric driver column."""
     return RP.metric_ranges(example_analysis(spark, data_dir).drivers)
 
 
 def curve_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart series of (threshold, value) per top feature and metric."""
     a = example_analysis(spark, data_dir)
     return _single(RP.curve_series(a.top, a.top_curves.drop("rank")))
 
 
 def filter_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers with |mcc| in [0.05, 1] and at least 10 users, by scaled MCC."""
     drivers = example_analysis(spark, data_dir).drivers
     kept = RP.filter_drivers(drivers, {"mcc": [(-1.0, -0.05), (0.05, 1.0)]}, {"num_users": 10})
     return kept.select("position", "rank", "feature", "mcc", "num_users", "scaled_mcc")
 
 
 def correlation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength label and heat class of every driver's MCC."""
     drivers = example_analysis(spark, data_dir).drivers
     return RP.correlation_bands(drivers).select("rank", "feature", "mcc", "strength", "heat_class")
 
 
 # ---- visits and paths ------------------------------------------------------------
 def assign_hit_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's hits numbered by event time."""
     return V.assign_hit_counter(visit_events(spark, data_dir)).select(
         "merchant", "uid", "log_time", "etype", "url", "derived_hc"
     )
@@ -305,6 +343,7 @@ def exit_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exit_rates_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit rates per node of the transition graph built from events."""
     edges = V.transition_graph(visit_events(spark, data_dir))
     return V.exit_rates(edges, ["merchant"]).select(
         "position", "merchant", "url", "event", "exits", "num_source", "exit_rate"
@@ -312,6 +351,7 @@ def exit_rates_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Element groups co-occurring in the visits of add-to-cart anchors, top 1000."""
     events = visit_events(spark, data_dir).where(F.col("merchant") == EXAMPLE_RUN.merchant)
     return V.next_events(events, {"name_attr": "add_to_cart"})
 
@@ -325,10 +365,12 @@ def next_events_after_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- event clean-up and enrichment -----------------------------------------------
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with trimmed, lower-cased attributes."""
     return normalize_text(visit_events(spark, data_dir).select(*EVENT_COLUMNS))
 
 
 def clean_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with blank spellings turned into NULL."""
     return clean_text(visit_events(spark, data_dir).select(*EVENT_COLUMNS))
 
 
@@ -339,6 +381,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's site origin and absolute link and image targets."""
     ev = visit_events(spark, data_dir)
     site = L.origin(F.col("url"))
     return ev.select(
@@ -349,12 +392,14 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referrer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host and base domain of every distinct referrer."""
     refs = visit_events(spark, data_dir).where(F.col("referrer").isNotNull()).select("referrer").distinct()
     h = L.host(F.col("referrer"))
     return refs.select("referrer", h.alias("host"), L.base_domain(h).alias("base_domain"))
 
 
 def classify_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser, version and operating system of every distinct user agent."""
     agents = visit_events(spark, data_dir).select("user_agent").distinct()
     ua = F.col("user_agent")
     return agents.select(
@@ -374,11 +419,13 @@ def element_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defuse_login_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every URL with a login key, with the key renamed."""
     urls = visit_events(spark, data_dir).where(F.col("url").contains("loginkey")).select("url").distinct()
     return urls.select("url", L.defuse_login_key(F.col("url")).alias("safe_url"))
 
 
 def format_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct event time as wall-clock text in the server's zone."""
     times = visit_events(spark, data_dir).select("log_time").distinct()
     return times.select("log_time", wall_clock(F.col("log_time")).alias("shown"))
 
@@ -404,32 +451,39 @@ def fill_visit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pixel hits decoded into typed event rows."""
     return PX.decode_pixel_hits(read_table(spark, data_dir, "pixel_hits"), read_table(spark, data_dir, "merchants"))
 
 
 def decode_pixel_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pixel hits decoded into typed event rows."""
     return decoded_hits(spark, data_dir)
 
 
 def decode_visitor_cookies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hit's visitor cookie split into its fields."""
     return PX.decode_visitor_cookies(read_table(spark, data_dir, "pixel_hits"))
 
 
 def legacy_uid_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy visitor ids linked to the current ids."""
     hits = read_table(spark, data_dir, "pixel_hits")
     return PX.legacy_uid_links(decoded_hits(spark, data_dir), PX.decode_visitor_cookies(hits))
 
 
 def conversion_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order reported by conversion hits."""
     return PX.conversion_orders(decoded_hits(spark, data_dir))
 
 
 # ---- stored pages ------------------------------------------------------------------
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and canonical link of every stored page."""
     return PG.page_metadata(read_table(spark, data_dir, "merchant_pages"))
 
 
 def extract_page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clickable elements of every stored page."""
     return PG.extract_page_elements(read_table(spark, data_dir, "merchant_pages"))
 
 
@@ -478,6 +532,7 @@ def _export(spark: SparkSession, data_dir: str) -> tuple[Analysis, str, DataFram
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the example run's report files and return the summary written."""
     return _export(spark, data_dir)[2]
 
 
@@ -503,6 +558,7 @@ def export_all_significant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- request queue and whole-merchant runs -----------------------------------------
 def drivers_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the queued analysis requests: status, cohort counts and driver counts."""
     return serve_requests(
         read_table(spark, data_dir, "analysis_requests"), visit_events(spark, data_dir),
         read_table(spark, data_dir, "merchants"), workspace_root(spark),
@@ -528,6 +584,7 @@ def beacon_events(spark: SparkSession, data_dir: str, merchant: str = EXAMPLE_RU
 
 
 def beacon_conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The driver analysis run end to end from raw pixel hits."""
     a = Analysis.from_spec(beacon_events(spark, data_dir), EXAMPLE_RUN)
     return a.drivers.select(*DRIVER_COLUMNS)
 
@@ -558,6 +615,7 @@ def ingest_pixel_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live cohort summary, streamed over the event table."""
     run = new_run_dir(spark, "cohort-stream")
     events = SI.parquet_stream(spark, data_dir, visit_events(spark, data_dir).schema, "visit_events.parquet")
     sink = join_path(run, "summary")
@@ -570,6 +628,7 @@ def cohort_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transition_graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transition graph maintained by a stream over the event table."""
     run = new_run_dir(spark, "graph-stream")
     events = SI.parquet_stream(spark, data_dir, visit_events(spark, data_dir).schema, "visit_events.parquet")
     sink = join_path(run, "graph")
