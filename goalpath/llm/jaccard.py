@@ -154,7 +154,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets that connect all classes; ``sets`` comes from ``candidate_sets``."""
-    groups = sets.select(F.explode("prefix_a").alias("token"), "set_key", "n", "lone")
+    groups = sets.select(F.explode("prefix_a").alias("token"), "set_key", "n", "lone", "prefix_a")
     entry = F.struct("lone", "set_key", "n")
     centres = groups.groupBy("token").agg(F.min(entry).alias("b"), F.max("set_key").alias("most"), F.min("set_key").alias("least")).where("most > least")
     near = groups.withColumn("a", entry).join(centres, "token").where((F.col("a.set_key") != F.col("b.set_key")) & _may_link("a", "b", percent))
@@ -162,10 +162,12 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     labels = components(links).withColumnRenamed("node", "set_key")
     placed = groups.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
     mixed = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
-    rest = cut_lineage(placed.join(mixed, "token").select("token", F.struct("set_key", "n", "lone", "label").alias("a")), "rest")
+    rest = cut_lineage(placed.join(mixed, "token").select("token", F.struct("set_key", "n", "lone", "label", "prefix_a").alias("a")), "rest")
     other = rest.withColumnRenamed("a", "b")
-    pairs = rest.join(other, "token").where((F.col("a.label") < F.col("b.label")) & _may_link("a", "b", percent))
-    more = verify(pairs.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct(), sets, percent)
+    # Of all tokens that two sets share, one brings them together, so each pair comes up once.
+    meets = F.array_min(F.array_intersect("a.prefix_a", "b.prefix_a")) == F.col("token")
+    pairs = rest.join(other, "token").where((F.col("a.label") < F.col("b.label")) & _may_link("a", "b", percent) & meets)
+    more = verify(pairs.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")), sets, percent)
     return links.unionByName(more)
 
 
