@@ -9,11 +9,32 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from goalpath.llm import bpe, contamination
+from goalpath.llm import bpe, contamination, jaccard, repeats, toxicity
 from goalpath.storage import cut_lineage, read_table
 
 
+def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that don't score as toxic, learned from the labelled ones among them."""
+    channel, lexicon = toxicity.train(docs, docs, read_table(spark, data_dir, "labels"))
+    scored = toxicity.score_toxicity(docs.drop("toxicity"), channel, lexicon)
+    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+
+
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each class that shares 80 % of its five-word shingles."""
+    classes = jaccard.near_duplicates(docs)
+    copies = classes.where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents without the passages that occur elsewhere too; ``n_chars`` follows the text."""
+    cut = repeats.remove_repeats(docs).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text")))
+    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+
+
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     return contamination.remove_contaminated(docs, read_table(spark, data_dir, "benchmark"))
@@ -25,6 +46,9 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", remove_toxic),
+    ("near duplicates", remove_near_duplicates),
+    ("repeated passages", remove_repeated_passages),
     ("benchmark decontamination", remove_contaminated),
     ("byte-pair encoding", encode),
 ]
