@@ -91,11 +91,13 @@ class Automata:
                 inside = int(np.searchsorted(-lengths, -at, side="left"))
                 code[:inside] = self.classes[data[starts[:inside] + at]]
                 following = table[state[:active] * self.width + code]
-                broken = following == 0
-                out[:active, k] += broken
-                following[broken] = np.maximum(table[self.width + code[broken]], 1)
+                broken = np.flatnonzero(following == 0)
+                first = table[self.width + code[broken]]
+                # The phrase so far ends; a byte that the language never has is one by itself.
+                out[broken, k] += (state[broken] > 1).astype(np.int32) + (first == 0)
+                following[broken] = np.maximum(first, 1)
                 state[:active] = following
-            out[:, k] += 1
+            out[:, k] += state > 1
         back = np.empty_like(out)
         back[order] = out
         return back

@@ -117,7 +117,7 @@ def restored_words(texts: pa.Array, channel: Channel) -> tuple[list[str], np.nda
     found, rows = [], []
     row = words.rows
     for i in np.flatnonzero(disguised(words)):
-        word = words.data[words.starts[i] : words.ends[i]].tobytes().decode().strip(".,;:?\"'()")
+        word = words.data[words.starts[i] : words.ends[i]].tobytes().decode().strip(".,;:?!\"'()")
         spellings = channel.restore(word)
         found += spellings
         rows += [row[i]] * len(spellings)
