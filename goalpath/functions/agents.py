@@ -38,7 +38,7 @@ def _version_after(ua: Column, token: str) -> Column:
     start = F.instr(ua, F.lit(token)) + len(token) + 1
     rest = F.substring(ua, start, 1 << 30)
     number = F.regexp_extract(rest, r"^([0-9]+(\.[0-9]+)?)", 1)
-    return F.when(number != "", number.cast("double"))
+    return F.when((F.instr(ua, F.lit(token)) > 0) & (number != ""), number.cast("double"))
 
 
 def browser(ua: Column) -> Column:

@@ -106,8 +106,12 @@ def pre_conversion_events(events: DataFrame, cohort_df: DataFrame) -> DataFrame:
 
 
 def segment_events(kept: DataFrame) -> DataFrame:
-    """The drill-down event set: the analysed rows without exact repeats."""
-    return kept.select(*EVENT_COLUMNS).distinct()
+    """The drill-down event set: the analysed rows without exact repeats.
+
+    Rows move by all their columns, so one very active visitor is spread over
+    many tasks.
+    """
+    return kept.select(*EVENT_COLUMNS).repartition(*EVENT_COLUMNS).distinct()
 
 
 def cohort_summary(labels: DataFrame) -> DataFrame:

@@ -23,10 +23,11 @@ def user_event_counts(kept: DataFrame) -> DataFrame:
     """Count analysed events per visitor and attribute combination, with the least ``hc``.
 
     ``kept`` carries ``converted``.  Attributes are normalised and cleaned
-    first; NULL is a value of its own in the grouping.  Partial aggregation
-    collapses repeats before the shuffle.
+    first; NULL is a value of its own in the grouping.  Rows move by the whole
+    grouping key, so one very active visitor is spread over many tasks.
     """
-    prepared = prepare_attributes(kept)
+    keys = [*VISITOR, *COUNT_FIELDS]
+    prepared = prepare_attributes(kept).select(*keys, "converted", "hc").repartition(*keys)
     return prepared.groupBy(*VISITOR, "converted", *COUNT_FIELDS).agg(
         F.count(F.lit(1)).alias("cnt"),
         F.min("hc").alias("min_hc"),

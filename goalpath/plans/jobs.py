@@ -537,10 +537,12 @@ def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the example run's report, read it back and check the curves round-trip."""
-    a, path, _ = _export(spark, data_dir)
+    """Export the example run's report, read it back and check that summary and curves round-trip."""
+    a, path, written = _export(spark, data_dir)
     drivers_schema = a.drivers.select(*DRIVER_COLUMNS).schema
     summary, drivers, curves = REP.load_report(spark, path, drivers_schema)
+    if summary.collect() != written.collect() or summary.first()["drivers"] != drivers.count():
+        raise RuntimeError(f"the summary read back from {path} differs from what was written")
     expected = a.top_curves.select("rank", *CURVE_COLUMNS)
     if curves.select("rank", *CURVE_COLUMNS).exceptAll(expected).limit(1).count() or \
             expected.exceptAll(curves.select("rank", *CURVE_COLUMNS)).limit(1).count():
@@ -599,7 +601,7 @@ def _run_to_end(query) -> None:
 def ingest_visit_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the visit-file lines in ``data_dir`` into a new event table; return its rows."""
     run = new_run_dir(spark, "visit-stream")
-    lines = SI.parquet_stream(spark, data_dir, SI.LINE_SCHEMA, "visit_file_lines.parquet")
+    lines = SI.table_stream(spark, data_dir, "visit_file_lines", SI.LINE_SCHEMA)
     merchants = read_table(spark, data_dir, "merchants")
     _run_to_end(SI.ingest_visit_files(lines, merchants, join_path(run, "sink"), join_path(run, "checkpoint")))
     return spark.read.parquet(join_path(run, "sink", "events")).select(*VF.LOADED_COLUMNS)
@@ -608,7 +610,7 @@ def ingest_visit_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_pixel_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pixel hits in ``data_dir`` through the decoder into a new sink; return it."""
     run = new_run_dir(spark, "pixel-stream")
-    hits = SI.parquet_stream(spark, data_dir, SI.HIT_SCHEMA, "pixel_hits.parquet")
+    hits = SI.table_stream(spark, data_dir, "pixel_hits", SI.HIT_SCHEMA)
     merchants = read_table(spark, data_dir, "merchants")
     _run_to_end(SI.ingest_pixel_hits(hits, merchants, join_path(run, "sink"), join_path(run, "checkpoint")))
     return spark.read.parquet(join_path(run, "sink"))
@@ -617,20 +619,23 @@ def ingest_pixel_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live cohort summary, streamed over the event table."""
     run = new_run_dir(spark, "cohort-stream")
-    events = SI.parquet_stream(spark, data_dir, visit_events(spark, data_dir).schema, "visit_events.parquet")
+    events = SI.table_stream(spark, data_dir, "visit_events", visit_events(spark, data_dir).schema)
     sink = join_path(run, "summary")
     _run_to_end(SC.cohort_summary_stream(events, EXAMPLE_RUN.merchant, EXAMPLE_RUN.segment, EXAMPLE_RUN.goal,
                                          sink, join_path(run, "checkpoint")))
     summary = SC.latest_summary(spark, sink)
-    if summary is None:
-        return spark.createDataFrame([], "merchant string, total_users long, users_considered long, success_users long")
+    if summary is None or summary.isEmpty():
+        return spark.createDataFrame(
+            [(EXAMPLE_RUN.merchant, 0, 0, 0)],
+            "merchant string, total_users long, users_considered long, success_users long",
+        )
     return summary
 
 
 def transition_graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transition graph maintained by a stream over the event table."""
     run = new_run_dir(spark, "graph-stream")
-    events = SI.parquet_stream(spark, data_dir, visit_events(spark, data_dir).schema, "visit_events.parquet")
+    events = SI.table_stream(spark, data_dir, "visit_events", visit_events(spark, data_dir).schema)
     sink = join_path(run, "graph")
     _run_to_end(SG.transition_graph_stream(events, sink, join_path(run, "checkpoint")))
     return SG.current_graph(spark, sink)

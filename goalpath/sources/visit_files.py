@@ -9,6 +9,7 @@ reason instead of failing the load.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,18 +32,18 @@ LAYOUT_26 = [
 LAYOUTS = {22: LAYOUT_22, 26: LAYOUT_26}
 
 NULL_TOKEN = "\\N"
-_PLACEHOLDER = "\u0000"
 
 LOADED_COLUMNS = ["file_name", "line_no", "merchant"] + [n for n, _ in EVENT_FIELDS if n != "merchant"]
 
 
 def unescape(field: Column) -> Column:
     """``\\N`` to NULL; ``\\\\``, ``\\t``, ``\\n`` to backslash, tab and newline."""
-    protected = F.replace(field, F.lit("\\\\"), F.lit(_PLACEHOLDER))
-    decoded = F.replace(F.replace(protected, F.lit("\\t"), F.lit("\t")), F.lit("\\n"), F.lit("\n"))
-    return F.when(field == NULL_TOKEN, F.lit(None).cast("string")).otherwise(
-        F.replace(decoded, F.lit(_PLACEHOLDER), F.lit("\\"))
+    # between escaped backslashes, every other backslash starts an escape of its own
+    parts = F.transform(
+        F.split(field, r"\\\\", -1),
+        lambda part: F.replace(F.replace(part, F.lit("\\t"), F.lit("\t")), F.lit("\\n"), F.lit("\n")),
     )
+    return F.when(field == NULL_TOKEN, F.lit(None).cast("string")).otherwise(F.array_join(parts, "\\"))
 
 
 def _valid_number(field: Column, dtype: T.DataType) -> Column:
@@ -109,21 +110,27 @@ def quarantined_lines(lines: DataFrame, merchants: DataFrame) -> DataFrame:
 def append_visit_files(lines: DataFrame, merchants: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Append newly loaded lines to the event table and quarantine the rest.
 
-    Lines whose ``(file_name, line_no)`` is already in the event table are
-    skipped, so a re-delivered file adds nothing.
+    Lines whose ``(file_name, line_no)`` is already in the event table or in
+    quarantine are skipped, so a re-delivered file adds nothing to either.
     """
     parsed = parse_visit_lines(lines, merchants)
     loaded = parsed.where(F.col("_reason").isNull()).select(*LOADED_COLUMNS)
+    rejected = parsed.where(F.col("_reason").isNotNull()).select(
+        "file_name", "line_no", "line", F.col("_reason").alias("reason")
+    )
+    _without_known(loaded, events_path).write.mode("append").parquet(events_path)
+    _without_known(rejected, quarantine_path).write.mode("append").parquet(quarantine_path)
+
+
+def _without_known(rows: DataFrame, path: str) -> DataFrame:
+    """The rows whose line is not in the table at ``path`` yet, if there is one."""
     try:
-        existing = lines.sparkSession.read.parquet(events_path).select("file_name", "line_no")
-        loaded = loaded.join(existing, ["file_name", "line_no"], "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        existing = rows.sparkSession.read.parquet(path).select("file_name", "line_no")
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-    loaded.write.mode("append").parquet(events_path)
-    parsed.where(F.col("_reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("_reason").alias("reason")
-    ).write.mode("append").parquet(quarantine_path)
+        return rows
+    return rows.join(existing, ["file_name", "line_no"], "left_anti")
 
 
 def read_visit_lines(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
