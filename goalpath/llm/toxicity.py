@@ -166,6 +166,22 @@ class Lexicon:
         return 1 - np.exp(clean)
 
 
+def _distinct_features(texts: pa.Array, chosen: np.ndarray, channel: Channel, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each chosen text's features once, only those ``among`` the given ones; a few texts at a time."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for part in np.array_split(chosen, len(chosen) // 200 + 1):
+        features, rows = text_features(texts.take(pa.array(part, pa.int64())), channel)
+        if among is not None:
+            known = np.isin(features, among)
+            features, rows = features[known], rows[known]
+        order = np.lexsort((features, rows))
+        features, rows = features[order], rows[order]
+        new = np.ones(len(features), bool)
+        new[1:] = (features[1:] != features[:-1]) | (rows[1:] != rows[:-1])
+        found.append((features[new], part[rows[new]]))
+    return np.concatenate([f for f, _ in found]), np.concatenate([r for _, r in found])
+
+
 def fit_lexicon(texts: pa.Array, toxic: np.ndarray, channel: Channel) -> Lexicon:
     """A short list of features that explains the toxic labels.
 
@@ -175,17 +191,17 @@ def fit_lexicon(texts: pa.Array, toxic: np.ndarray, channel: Channel) -> Lexicon
     where a feature could be chance.
     """
     rate = float(np.clip(toxic.mean() if len(toxic) else 0.0, 0.001, 0.9))
-    features, rows = text_features(texts, channel)
-    order = np.lexsort((rows, features))
+    features, rows = _distinct_features(texts, np.flatnonzero(toxic), channel)
+    names, n_toxic = np.unique(features, return_counts=True)
+    names, n_toxic = names[n_toxic >= 3], n_toxic[n_toxic >= 3]
+    known = np.isin(features, names)
+    others, other_rows = _distinct_features(texts, np.flatnonzero(toxic == 0), channel, names)
+    features, rows = np.concatenate((features[known], others)), np.concatenate((rows[known], other_rows))
+    order = np.argsort(features, kind="stable")
     features, rows = features[order], rows[order]
-    new = np.ones(len(features), bool)
-    new[1:] = (features[1:] != features[:-1]) | (rows[1:] != rows[:-1])
-    features, rows = features[new], rows[new]
-    names, starts = np.unique(features, return_index=True)
-    ends = np.append(starts[1:], len(features))
-    marked = np.concatenate(([0], np.cumsum(toxic[rows])))
-    n_toxic, n = marked[ends] - marked[starts], ends - starts
-    least = max(3, int(np.ceil(np.log(max((n >= 3).sum(), 2)) / -np.log(rate))))
+    starts, ends = np.searchsorted(features, names), np.searchsorted(features, names, side="right")
+    n = ends - starts
+    least = max(3, int(np.ceil(np.log(max(len(names), 2)) / -np.log(rate))))
     candidates = np.flatnonzero((n_toxic >= least) & (n_toxic >= 0.9 * n))
     left, chosen = toxic.astype(bool).copy(), []
     while len(candidates):
