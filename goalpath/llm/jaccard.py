@@ -124,12 +124,16 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that pass the second order's filter and are similar enough."""
-    one, two = (sets.select(F.col("set_key").alias(k), F.struct("n", "tokens", "prefix_b").alias(f"{k}_set")) for k in ("a", "b"))
+
+    def attach(found: DataFrame, column: str) -> DataFrame:
+        for side in ("b", "a"):
+            found = found.join(sets.select(F.col("set_key").alias(side), F.struct("n", column).alias(f"{side}_set")), side)
+        return found
+
+    # The short prefixes go first, so that whole sets travel only for pairs that pass both filters.
+    passed = attach(pairs, "prefix_b").where(F.arrays_overlap("a_set.prefix_b", "b_set.prefix_b")).select("a", "b")
     common = F.size(F.array_intersect("a_set.tokens", "b_set.tokens"))
-    return (
-        pairs.join(two, "b").join(one, "a").where(F.arrays_overlap("a_set.prefix_b", "b_set.prefix_b"))
-        .where((100 + percent) * common >= percent * (F.col("a_set.n") + F.col("b_set.n"))).select("a", "b")
-    )
+    return attach(passed, "tokens").where((100 + percent) * common >= percent * (F.col("a_set.n") + F.col("b_set.n"))).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -154,7 +158,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets that connect all classes; ``sets`` comes from ``candidate_sets``."""
-    groups = sets.select(F.explode("prefix_a").alias("token"), "set_key", "n", "lone", "prefix_a")
+    groups = sets.select(F.explode("prefix_a").alias("token"), "set_key", "n", "lone")
     entry = F.struct("lone", "set_key", "n")
     centres = groups.groupBy("token").agg(F.min(entry).alias("b"), F.max("set_key").alias("most"), F.min("set_key").alias("least")).where("most > least")
     near = groups.withColumn("a", entry).join(centres, "token").where((F.col("a.set_key") != F.col("b.set_key")) & _may_link("a", "b", percent))
@@ -162,11 +166,13 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     labels = components(links).withColumnRenamed("node", "set_key")
     placed = groups.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
     mixed = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
-    rest = cut_lineage(placed.join(mixed, "token").select("token", F.struct("set_key", "n", "lone", "label", "prefix_a").alias("a")), "rest")
+    members = placed.join(mixed, "token").groupBy("set_key", "n", "lone", "label").agg(F.array_sort(F.collect_set("token")).alias("mixed"))
+    spread = members.select("*", F.posexplode("mixed").alias("at", "token"))
+    rest = cut_lineage(spread.select("token", F.struct("set_key", "n", "lone", "label", F.slice("mixed", F.lit(1), F.col("at")).alias("earlier")).alias("a")), "rest")
     other = rest.withColumnRenamed("a", "b")
-    # Of all tokens that two sets share, one brings them together, so each pair comes up once.
-    meets = F.array_min(F.array_intersect("a.prefix_a", "b.prefix_a")) == F.col("token")
-    pairs = rest.join(other, "token").where((F.col("a.label") < F.col("b.label")) & _may_link("a", "b", percent) & meets)
+    # Of all tokens that two sets share, the first brings them together, so each pair comes up once.
+    first = ~F.arrays_overlap("a.earlier", "b.earlier")
+    pairs = rest.join(other, "token").where((F.col("a.label") < F.col("b.label")) & _may_link("a", "b", percent) & first)
     more = verify(pairs.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")), sets, percent)
     return links.unionByName(more)
 
