@@ -83,7 +83,8 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str)
     return ordered.join(first, keys).withColumn(name, F.col("_gpos") - F.col("_first") + 1).drop("_gpos", "_first")
 
 
-def assign_visits(df: DataFrame, visitor: list[str], gap_ms: int, tiebreak: list[Column]) -> DataFrame:
+def assign_visits(df: DataFrame, visitor: list[str], gap_ms: int, tiebreak: list[Column],
+                  hc_col: str = "hc") -> DataFrame:
     """Split each visitor's rows into visits at inactivity gaps longer than ``gap_ms``.
 
     Adds ``visit_no`` (1.. per visitor in time order) and ``visit_start``,
@@ -123,7 +124,7 @@ def assign_visits(df: DataFrame, visitor: list[str], gap_ms: int, tiebreak: list
 
     info = F.struct(
         F.col("log_time").alias("visit_start"),
-        F.col("hc").alias("visit_start_hc"),
+        F.col(hc_col).alias("visit_start_hc"),
         F.col("url").alias("landing_url"),
     )
     # open visit and current visitor's first visit, carried from earlier partitions

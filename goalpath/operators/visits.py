@@ -29,11 +29,11 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS, visitor: list[st
 
     Adds ``visit_no``, ``visit_start``, ``visit_start_hc`` and ``landing_url``
     from the visit's first row, the lowest ``(log_time, hc, url)``.
+    ``visit_start_hc`` is that row's ``hc_col``.
     """
     rows = events.where(F.col("uid").isNotNull())
-    if hc_col != "hc":
-        rows = rows.withColumn("hc", F.col(hc_col))
-    out = assign_visits(rows, visitor, gap_ms, [F.col("hc").asc_nulls_last(), F.col("url").asc_nulls_last()])
+    tiebreak = [F.col("hc").asc_nulls_last(), F.col("url").asc_nulls_last()]
+    out = assign_visits(rows, visitor, gap_ms, tiebreak, hc_col)
     return out.drop(PID, MID, "_visit_gid")
 
 
@@ -149,10 +149,7 @@ def fill_visit_fields(loaded: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
     """
     known = loaded.where(F.col("uid").isNotNull())
     numbered = assign_hit_counter(known)
-    sessions = sessionize(numbered.withColumnRenamed("hc", "_stored_hc"), gap_ms, hc_col="derived_hc")
-    sessions = sessions.withColumnRenamed("hc", "_derived_hc_copy").withColumnRenamed("_stored_hc", "hc").drop(
-        "_derived_hc_copy"
-    )
+    sessions = sessionize(numbered, gap_ms, hc_col="derived_hc")
     filled = sessions.withColumn("hc_filled", F.coalesce(F.col("hc").cast("bigint"), F.col("derived_hc")))
     unknown = loaded.where(F.col("uid").isNull()).select(
         "*",

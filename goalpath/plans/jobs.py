@@ -488,10 +488,9 @@ def extract_page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_element_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Driver scores of the example run overlaid on that merchant's stored pages."""
-    pages = read_table(spark, data_dir, "merchant_pages").where(F.col("merchant") == EXAMPLE_RUN.merchant)
-    elements = PG.extract_page_elements(pages)
-    return PG.page_element_scores(elements, example_analysis(spark, data_dir).drivers)
+    """Every merchant's driver scores overlaid on that merchant's stored pages."""
+    elements = PG.extract_page_elements(read_table(spark, data_dir, "merchant_pages"))
+    return PG.page_element_scores(elements, drivers_per_merchant(spark, data_dir))
 
 
 # ---- workspaces and reports ---------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from helpers import sf_dir
 
+from goalpath.operators import visits as V
 from goalpath.plans import jobs
 
 GAP = 30 * 60 * 1000
@@ -32,3 +33,11 @@ def test_fill_visit_fields_laws(spark):
         for _, v in g.groupby("visit_no"):
             assert (v["log_time"].diff().dropna() <= GAP).all()
             assert v["visit_start"].nunique() == 1 and v["visit_start"].iloc[0] == v["log_time"].min()
+
+
+def test_landing_page_of_tied_times_is_that_of_the_lowest_stored_counter(spark):
+    rows = [("shop", str(u), 1000, hc, url, None) for u in range(5) for hc, url in [(3, "/c"), (None, "/0"), (1, "/b"), (1, "/a"), (2, "/0")]]
+    loaded = spark.createDataFrame(rows, "merchant string, uid string, log_time long, hc int, url string, landing_url string")
+    out = V.fill_visit_fields(loaded).collect()
+    assert len(out) == 25 and {r.landing_url for r in out} == {"/a"}
+    assert sorted((r.hc or 0, r.url) for r in out if r.uid == "0") == [(0, "/0"), (1, "/a"), (1, "/b"), (2, "/0"), (3, "/c")]
