@@ -5,8 +5,10 @@ many tokens found nowhere else has no partner and is dropped; of the others, the
 tokens found elsewhere are put in two different global orders, and partners must
 share one of the first few in each.  Within a group of sets that share a token,
 all are compared with the most central one first; only pairs that this leaves in
-different classes are compared too.  Classes are therefore exact, while pairs of
-a large group are never listed.
+different classes are compared too.  Before whole sets are, short sketches tell
+how many tokens two sets differ in at least, which rules out most pairs that are
+alike but not enough.  Classes are therefore exact, while pairs of a large group
+are never listed.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from goalpath.storage import cut_lineage, read_table
 #: Share of a set's tokens that the first filter looks at, and how many more in short sets.
 SAMPLE_SHARE, SAMPLE_MORE = 0.2, 16
 SET = "text_key long, set_key long, n int, sampled int"
+#: 64-bit words of a set's sketch.
+SKETCH = [f"w{i}" for i in range(16)]
 
 
 def token_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +55,18 @@ def _sampled(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return W.mixed(tokens, 5) / 2.0**64 < share
 
 
+def sketches(tokens: np.ndarray, at: np.ndarray) -> pa.StructArray:
+    """For each set, whether an odd number of its tokens fall on each of 1024 bits.
+
+    A token that only one of two sets has changes one bit, so sketches differ in
+    no more bits than their sets differ in tokens."""
+    place = W.mixed(tokens, 7)
+    word = (place >> np.uint64(6)) % np.uint64(len(SKETCH))
+    bits = np.zeros((len(at) - 1, len(SKETCH)), np.uint64)
+    np.bitwise_xor.at(bits, (np.repeat(np.arange(len(at) - 1), np.diff(at)), word.astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in bits.T], SKETCH)
+
+
 def describe_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Each text's set (columns of ``SET``), and the sampled tokens of all sets.
 
@@ -97,12 +113,13 @@ def candidate_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame
         for batch in W.slices(batches):
             tokens, at = token_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("set_key"), batch.column("n"), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(tokens.view(np.int64)))],
-                ["set_key", "n", "tokens"],
+                [batch.column("set_key"), batch.column("n"), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(tokens.view(np.int64))), sketches(tokens, at)],
+                ["set_key", "n", "tokens", "sketch"],
             )
 
     found = texts.join(some.select("text_key", "set_key", "n"), "text_key").dropDuplicates(["set_key"])
-    read_again = cut_lineage(found.select("set_key", "n", "text").mapInArrow(read, "set_key long, n int, tokens array<long>"), "tokens")
+    fields = f"set_key long, n int, tokens array<long>, sketch struct<{', '.join(f'{w}: long' for w in SKETCH)}>"
+    read_again = cut_lineage(found.select("set_key", "n", "text").mapInArrow(read, fields), "tokens")
     rows = read_again.select(F.col("set_key").alias("text_key"), F.posexplode("tokens").alias("place", "anchor"))
     elsewhere = shared_anchors(rows.select("anchor", "text_key", "place")).groupBy("text_key").agg(F.sort_array(F.collect_set("place")).alias("places"))
     lone = F.col("n") - F.size("places")
@@ -111,7 +128,7 @@ def candidate_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame
     length = _spare(percent) - F.col("lone") + 1
     prefixed = (
         read_again.join(elsewhere.withColumnRenamed("text_key", "set_key"), "set_key").withColumn("lone", lone).where(F.col("lone") <= _spare(percent))
-        .select("set_key", "n", "lone", "tokens", F.slice(first, 1, length).alias("prefix_a"), F.slice(second, 1, length).alias("prefix_b"))
+        .select("set_key", "n", "lone", "tokens", "sketch", F.slice(first, 1, length).alias("prefix_a"), F.slice(second, 1, length).alias("prefix_b"))
     )
     return described, cut_lineage(prefixed, "prefixes")
 
@@ -122,16 +139,23 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * F.least(n(a) - lone(a), n(b) - lone(b)) >= percent * (n(a) + n(b))
 
 
+def _near_sketches(a: str, b: str, percent: int) -> Column:
+    """Whether two sets' sketches leave room for enough common tokens."""
+    apart = sum((F.bit_count(F.col(f"{a}.sketch.{w}").bitwiseXOR(F.col(f"{b}.sketch.{w}"))) for w in SKETCH), F.lit(0))
+    total = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return (100 + percent) * (total - apart) >= 2 * percent * total
+
+
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that pass the second order's filter and are similar enough."""
 
-    def attach(found: DataFrame, column: str) -> DataFrame:
+    def attach(found: DataFrame, *columns: str) -> DataFrame:
         for side in ("b", "a"):
-            found = found.join(sets.select(F.col("set_key").alias(side), F.struct("n", column).alias(f"{side}_set")), side)
+            found = found.join(sets.select(F.col("set_key").alias(side), F.struct("n", *columns).alias(f"{side}_set")), side)
         return found
 
-    # The short prefixes go first, so that whole sets travel only for pairs that pass both filters.
-    passed = attach(pairs, "prefix_b").where(F.arrays_overlap("a_set.prefix_b", "b_set.prefix_b")).select("a", "b")
+    # Prefixes and sketches are short and go first, so that whole sets travel only for pairs that pass.
+    passed = attach(pairs, "prefix_b", "sketch").where(_near_sketches("a_set", "b_set", percent) & F.arrays_overlap("a_set.prefix_b", "b_set.prefix_b")).select("a", "b")
     common = F.size(F.array_intersect("a_set.tokens", "b_set.tokens"))
     return attach(passed, "tokens").where((100 + percent) * common >= percent * (F.col("a_set.n") + F.col("b_set.n"))).select("a", "b")
 
@@ -166,14 +190,10 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     labels = components(links).withColumnRenamed("node", "set_key")
     placed = groups.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
     mixed = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
-    members = placed.join(mixed, "token").groupBy("set_key", "n", "lone", "label").agg(F.array_sort(F.collect_set("token")).alias("mixed"))
-    spread = members.select("*", F.posexplode("mixed").alias("at", "token"))
-    rest = cut_lineage(spread.select("token", F.struct("set_key", "n", "lone", "label", F.slice("mixed", F.lit(1), F.col("at")).alias("earlier")).alias("a")), "rest")
-    other = rest.withColumnRenamed("a", "b")
-    # Of all tokens that two sets share, the first brings them together, so each pair comes up once.
-    first = ~F.arrays_overlap("a.earlier", "b.earlier")
-    pairs = rest.join(other, "token").where((F.col("a.label") < F.col("b.label")) & _may_link("a", "b", percent) & first)
-    more = verify(pairs.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")), sets, percent)
+    spread = placed.join(mixed, "token").join(sets.select("set_key", "sketch"), "set_key")
+    rest = cut_lineage(spread.select("token", F.struct("set_key", "n", "lone", "label", "sketch").alias("a")), "rest")
+    pairs = rest.join(rest.withColumnRenamed("a", "b"), "token").where((F.col("a.label") < F.col("b.label")) & _may_link("a", "b", percent) & _near_sketches("a", "b", percent))
+    more = verify(pairs.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct(), sets, percent)
     return links.unionByName(more)
 
 
