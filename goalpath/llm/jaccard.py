@@ -108,6 +108,8 @@ def candidate_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame
     shared = shared_anchors(tokens).where("place = 1").groupBy("text_key").agg(F.count("*").alias("shared")).withColumnRenamed("text_key", "set_key")
     sets = described.where("n > 0").groupBy("set_key", "n", "sampled").agg(F.min("text_key").alias("text_key"))
     some = sets.join(shared, "set_key", "left").where(F.col("sampled") - F.coalesce("shared", F.lit(0)) <= _spare(percent))
+    # Written first, the table's size is known, and Spark shuffles the texts only where it is too large to broadcast.
+    some = cut_lineage(some.select("text_key", "set_key", "n"), "candidates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
@@ -117,7 +119,7 @@ def candidate_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame
                 ["set_key", "n", "tokens", "sketch"],
             )
 
-    found = texts.join(some.select("text_key", "set_key", "n"), "text_key").dropDuplicates(["set_key"])
+    found = texts.join(some, "text_key").dropDuplicates(["set_key"])
     fields = f"set_key long, n int, tokens array<long>, sketch struct<{', '.join(f'{w}: long' for w in SKETCH)}>"
     read_again = cut_lineage(found.select("set_key", "n", "text").mapInArrow(read, fields), "tokens")
     rows = read_again.select(F.col("set_key").alias("text_key"), F.posexplode("tokens").alias("place", "anchor"))
