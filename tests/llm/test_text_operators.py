@@ -195,3 +195,17 @@ def test_word_windows_stay_within_their_text():
     found = words.split(pa.array(["a b c", None, "d", "e f"]))
     assert found.bounds.tolist() == [0, 3, 3, 4, 6]
     assert words.gram_starts(found.bounds, 2).tolist() == [0, 1, 4]
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 2**63, 3000, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (1, 40, 300, 2500)] + [pool[:0], pool[:200], pool[5:200]]
+    at = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    rows = [[v & (2**64 - 1) for v in r.values()] for r in jaccard.sketches(np.concatenate(sets), at).to_pylist()]
+    for a, x in zip(sets, rows, strict=True):
+        for b, y in zip(sets, rows, strict=True):
+            apart = sum((v ^ w).bit_count() for v, w in zip(x, y, strict=True))
+            assert apart <= len(np.setxor1d(a, b))
+            assert a is not b or apart == 0
+    assert sum((v ^ w).bit_count() for v, w in zip(rows[-1], rows[-2], strict=True)) > 0
