@@ -133,20 +133,24 @@ def _without_known(rows: DataFrame, path: str) -> DataFrame:
     return rows.join(existing, ["file_name", "line_no"], "left_anti")
 
 
-def read_visit_lines(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
+def read_visit_lines(
+    spark: SparkSession, paths: str | list[str], root: str, encoding: str = "UTF-8"
+) -> DataFrame:
     """Raw lines of visit files as ``(file_name, line_no, line)``.
 
     ``file_name`` is the path relative to ``root`` (``incoming/<merchant>/...``)
     and ``line_no`` the 1-based line number within the file, numbered with a
-    distributed ordered scan so a very large file is not one task.
+    distributed ordered scan so a very large file is not one task.  Files that
+    are not in UTF-8 need their ``encoding``, such as ``ISO-8859-1``.
     """
     from goalpath.operators.sequence import rank_within
 
     # a file may be read as several splits packed into partitions in any
     # order; within one split rows keep file order, so (split start, row id)
     # orders a file's lines
+    value = F.col("value")
     raw = spark.read.text(paths).select(
-        F.col("value").alias("line"),
+        (value if encoding == "UTF-8" else F.decode(value.cast("binary"), encoding)).alias("line"),
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),

@@ -116,3 +116,14 @@ def test_fill_ref_domain(spark):
                                "ref_domain string, referrer string")
     got = [r.d for r in df.select(fill_ref_domain(F.col("ref_domain"), F.col("referrer")).alias("d")).collect()]
     assert got == ["example.co.uk", "kept.example"]
+
+
+def test_visit_files_in_latin_1_keep_their_accents(spark, tmp_path):
+    from goalpath.sources.visit_files import read_visit_lines
+
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    lines = ["caf\u00e9\tna\u00efve", "plain", "\u00fcber \u00a3"]
+    (folder / "visits.tsv").write_bytes("\n".join(lines).encode("latin-1"))
+    rows = read_visit_lines(spark, str(folder), str(tmp_path), encoding="ISO-8859-1").collect()
+    assert [r.line for r in sorted(rows, key=lambda r: r.line_no)] == lines
