@@ -35,3 +35,18 @@ def test_wrappers_tell_a_site_s_own_text_from_slots(spark):
     assert found[0] == "text 0 more"
     assert found[9] == found[10] == ""
     assert "Shop" not in found[3] and "text 3 more" in found[3]
+
+
+def _texts(spark, pages):
+    rows = [(i, "http://a.example/", page) for i, page in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_slots_beside_and_inside_articles_are_text(spark):
+    follow = "<p>Follow our site for more stories.</p>"
+    beside = [f"<div>Shop</div><div><p>story {i} in plain divs</p></div><article>card {i}</article>" for i in range(6)]
+    assert _texts(spark, beside) == [f"story {i} in plain divs card {i}" for i in range(6)]
+    inside = [f"<article><p>story {i} of an article that is long enough</p><p>its end {i}</p>{follow}</article>" for i in range(6)]
+    assert _texts(spark, inside) == [f"story {i} of an article that is long enough its end {i}" for i in range(6)]
+    assert _texts(spark, [inside[0]] * 4) == [html_text.main_text(inside[0], None)] * 4
