@@ -44,6 +44,8 @@ OUTSIDE_WORDS = frozenset(
 #: These hold no main text outside an article, but may hold its title inside one.
 HEADER_WORDS = frozenset(["header", "masthead", "topbar"])
 CONTENT_TAGS = frozenset(["article", "main"])
+#: Names on these describe the layout of the page, as in ``has-sidebar``.
+UNMARKED_TAGS = CONTENT_TAGS | {"html", "body"}
 #: Elements that end when the next of the same name starts.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 CONTENT, OPEN, OUTSIDE = "content", "open", "outside"
@@ -64,11 +66,14 @@ def _state(name: str, attributes: str, parent: str) -> tuple[str, str]:
     if attributes:
         for found in _NAMES.findall(attributes):
             words.update(re.split(r"[^a-z0-9]+", "".join(found).lower()))
-    if parent == OUTSIDE or name in OUTSIDE_TAGS or words & OUTSIDE_WORDS:
+    if parent == OUTSIDE or name in OUTSIDE_TAGS or name == "header" and parent != CONTENT:
         return OUTSIDE, ""
-    if parent == CONTENT or name in CONTENT_TAGS or "main" in words:
-        return CONTENT, ""
-    return (OUTSIDE if name == "header" or words & HEADER_WORDS else OPEN), ""
+    if name in UNMARKED_TAGS:
+        return CONTENT if name in CONTENT_TAGS else parent, ""
+    against = words & (OUTSIDE_WORDS if parent == CONTENT or "main" in words else OUTSIDE_WORDS | HEADER_WORDS)
+    if against:
+        return parent, min(against)
+    return CONTENT if "main" in words else parent, ""
 
 
 #: State, words that mark the containers from the outermost in, path of containers, text.

@@ -50,3 +50,14 @@ def test_slots_beside_and_inside_articles_are_text(spark):
     inside = [f"<article><p>story {i} of an article that is long enough</p><p>its end {i}</p>{follow}</article>" for i in range(6)]
     assert _texts(spark, inside) == [f"story {i} of an article that is long enough its end {i}" for i in range(6)]
     assert _texts(spark, [inside[0]] * 4) == [html_text.main_text(inside[0], None)] * 4
+
+
+def test_names_of_the_layout_do_not_hide_the_text(spark):
+    story = "<p>the story {0} itself</p><div class=sidebar>links {0}</div>"
+    for page in (
+        f'<body class="has-sidebar"><article class="post no-comments">{story}</article>',
+        f'<main><div class="no-sidebar"><article>{story}</article><div class="comments"><article>me too</article></div></div></main>',
+        f'<body class="sticky-header"><div class="with-sidebar">{story}</div>',
+    ):
+        assert html_text.main_text(page.format(1), None) == "the story 1 itself"
+        assert _texts(spark, [page.format(i) for i in range(5)]) == [f"the story {i} itself" for i in range(5)]
