@@ -2,8 +2,8 @@
 
 Words written with digits or signs for letters, with repeated letters or with
 their letters spaced out are decoded first: a character lattice holds what each
-sign may stand for, and the path most likely under a character language model of
-the corpus is the restored word.  Words and word beginnings that go with toxic
+sign may stand for and where spaced-out letters may part into words, and the path
+most likely under a character language model of the corpus is the restored word.  Words and word beginnings that go with toxic
 labels then score the restored text.
 """
 
@@ -28,11 +28,14 @@ LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "
 DIGITS = np.isin(W.BYTES, list(b"01345789"))
 SIGNS = np.isin(W.BYTES, list(b"@$!+|"))
 ASCII_LETTERS = LETTERS & (W.BYTES < 128)
+#: What a spaced-out word may consist of.
+SINGLE = (W.ALPHANUMERIC & (W.BYTES < 128)) | SIGNS
 #: Symbols of the character model: a-z, then 0 for anything between words and 27 for other letters.
 CLASSES = np.where(ASCII_LETTERS, (W.BYTES | 32) - 96, np.where(W.BYTES >= 128, 27, 0))
 N_CLASSES = 28
-#: Natural logarithm of the channel's odds: a sign instead of its letter, a letter written again.
-SWAPPED, REPEATED, DROPPED = -1.0, -1.5, -12.0
+#: Natural logarithm of the channel's odds: a sign instead of its letter, a letter written again, a sign that
+#: stands for nothing, a gap between spaced-out letters that parts two words.
+SWAPPED, REPEATED, DROPPED, PARTED = -1.0, -1.5, -12.0, -2.0
 #: Spellings kept for each word, as one sign may stand for several letters.
 SPELLINGS = 3
 STEMS = (4, 5, 6)
@@ -67,7 +70,7 @@ class Channel:
         self.known: dict[str, str] = {}
 
     def restore(self, word: str) -> list[str]:
-        """The most likely plain spellings of a lower-case word, best first."""
+        """The most likely plain spellings of a lower-case word, best first; at a space it may part into two."""
         if word not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
@@ -78,6 +81,12 @@ class Channel:
         model = self.model
         paths: dict[tuple[int, int], list[tuple[float, str]]] = {(0, 0): [(0.0, "")]}
         for sign in word:
+            if sign == " ":
+                parted = {}
+                for (a, b), ways in paths.items():
+                    parted.setdefault((b, 0), []).extend((cost + PARTED + model[a][b][0], text + " ") for cost, text in ways)
+                paths |= {state: sorted(ways, reverse=True)[:SPELLINGS] for state, ways in parted.items()}
+                continue
             plain = "a" <= sign <= "z"
             options = [(sign, 0.0)] if plain else [(c, SWAPPED) for c in LEET.get(sign, "")]
             following: dict[tuple[int, int], list[tuple[float, str]]] = {}
@@ -97,18 +106,29 @@ class Channel:
 
 
 def disguised(words: W.Words) -> np.ndarray:
-    """Words with a sign or digit among letters, or with a letter three times in a row."""
+    """Words with a sign or digit among letters, or with a letter twice in a row."""
     data = words.data
     letter = np.zeros(len(data) + 2, bool)
     letter[1:-1] = ASCII_LETTERS[data]
     odd = (DIGITS[data] & (letter[:-2] | letter[2:])) | (SIGNS[data] & letter[2:])
-    odd[2:] |= letter[3:-1] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
+    odd[1:] |= letter[2:-1] & (data[1:] == data[:-1])
     seen = np.concatenate(([0], np.cumsum(odd)))
     return seen[words.ends] > seen[words.starts]
 
 
-#: Single letters with the same white space or sign between them.
-_SPACED_OUT = re.compile(r"(?<![^\s])[^\W\d_](?:([ .\-_*])[^\W\d_])(?:\1[^\W\d_])+(?![^\s.,;:!?])")
+#: Three or more single letters, digits or signs with anything else between them.
+_SPACED_OUT = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!+|])(?:(?:[^\w@$!+|]|_)+(?:[^\W_]|[@$!+|])){2,}(?![^\W_])")
+#: Longer runs are decoded in pieces that overlap by half, so each word of up to half the size is whole in one.
+RUN_SIZE = 64
+
+
+def spaced_out(text: str) -> Iterator[str]:
+    """Runs of single characters in a lower-case text, with one space between them."""
+    for match in _SPACED_OUT.finditer(text):
+        signs = [c for c in match[0] if c in LEET or c.isalnum()]
+        if any("a" <= c <= "z" for c in signs):
+            for start in range(0, max(len(signs) - RUN_SIZE // 2, 1), RUN_SIZE // 2):
+                yield " ".join(signs[start : start + RUN_SIZE])
 
 
 def restored_words(texts: pa.Array, channel: Channel) -> tuple[list[str], np.ndarray]:
@@ -116,17 +136,21 @@ def restored_words(texts: pa.Array, channel: Channel) -> tuple[list[str], np.nda
     words = W.split(texts)
     found, rows = [], []
     row = words.rows
-    for i in np.flatnonzero(disguised(words)):
+    odd = np.flatnonzero(disguised(words))
+    hashes = W.range_hashes(words.data, words.starts[odd], words.ends[odd])
+    order = np.lexsort((hashes, row[odd]))
+    new = np.ones(len(odd), bool)
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(row[odd][order]) != 0)
+    for i in odd[order[new]]:
         word = words.data[words.starts[i] : words.ends[i]].tobytes().decode().strip(".,;:?!\"'()")
         spellings = channel.restore(word)
         found += spellings
         rows += [row[i]] * len(spellings)
-    lengths = words.ends - words.starts
-    single = np.zeros(len(lengths) + 1, bool)
-    single[:-1] = (lengths == 1) | ((lengths > 4) & ~LETTERS[words.data[np.minimum(words.starts + 1, max(len(words.data) - 1, 0))]])
-    for r in np.unique(row[single[:-1]]) if len(lengths) else []:
-        for match in _SPACED_OUT.finditer(texts[int(r)].as_py()):
-            spellings = channel.restore(re.sub(r"[^\w]|_", "", match[0]))
+    signs = W.split(texts, SINGLE)
+    single = signs.ends - signs.starts == 1
+    for r in np.unique(signs.rows[:-2][single[:-2] & single[1:-1] & single[2:]]):
+        for run in spaced_out(texts[int(r)].as_py()):
+            spellings = {*channel.restore(run.replace(" ", "")), *channel.restore(run)}
             found += spellings
             rows += [r] * len(spellings)
     return found, np.array(rows, np.int64)

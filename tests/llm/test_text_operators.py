@@ -182,6 +182,22 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [scores[i] >= toxicity.THRESHOLD for i in range(len(cases))] == [True] * 4 + [False] * 4
 
 
+def test_spacing_and_doubled_letters_are_restored():
+    # Insults and their disguises are made up for this test.
+    text = "the moron saw an idiot and a moron met the idiot on a road " * 50
+    codes = toxicity.CLASSES[np.frombuffer(text.encode(), np.uint8)]
+    counts = np.zeros((toxicity.N_CLASSES,) * 3)
+    np.add.at(counts, (codes[:-2], codes[1:-1], codes[2:]), 1)
+    channel = toxicity.Channel(counts)
+    cases = ["m 0 r 0 n", "m-0-r-0-n", "(m·o·r·o·n)", "m  o  r  o  n", "m - o\tr_ o * n", "mooron", "a m o r o n", "a " * 90 + "m o r o n"]
+    cases += ["i.d.1.o.t", "1 d ! 0 t", "iddiott"]
+    found, rows = toxicity.restored_words(pa.array(cases), channel)
+    for i, case in enumerate(cases):
+        restored = {word for text, row in zip(found, rows, strict=True) if row == i for word in text.split()}
+        assert ("moron" if i < 8 else "idiot") in restored, case
+    assert not len(toxicity.restored_words(pa.array(["1 2 3 4 ", "a road", None, ""]), channel)[0])
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
