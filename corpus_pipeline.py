@@ -23,10 +23,16 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each class that shares 80 % of its five-word shingles."""
-    classes = jaccard.near_duplicates(docs)
-    copies = classes.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of each class that shares 80 % of its five-word shingles.
+
+    Ids may be missing or used twice, so rows are told apart by keys of their own,
+    written once so that they stay the same.
+    """
+    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    classes = jaccard.near_duplicates(rows.select(key.alias("doc_id"), "text"))
+    copies = classes.where("component_id < doc_id").select("doc_id.row_key")
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from goalpath.llm import bpe, contamination, jaccard, language, quality, repeats, sharding, toxicity, words
 
 DRAW = random.Random(7)
@@ -52,6 +53,14 @@ def test_near_duplicate_classes_equal_all_pairs(docs, size, percent):
     assert sorted(map(tuple, found)) == [(i, len(s), label[i]) for i, s in enumerate(sets)]
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, a), (1, a), (None, b), (None, b), (3, c), (2, c), (3, d), (None, c), (4, None), (4, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.remove_near_duplicates(spark, frame, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (None, b), (2, c), (3, d), (4, None), (4, None)]))
+
+
 @pytest.mark.parametrize("least", [5, 12, 35])
 def test_repeated_passages_equal_a_count_of_all_windows(docs, least):
     found = [(text or "").encode().split() for text in TEXTS]
