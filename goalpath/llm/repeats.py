@@ -1,10 +1,11 @@
-"""Removal of passages that occur more than once in a corpus: seed and extend.
+"""Removal of passages that occur more than once in a corpus, found by shared anchors.
 
 Every run of ``min_words`` words holds at least one anchor, the eight-word gram
-with its lowest hash.  Texts that share an anchor meet there, and the match is
-extended both ways by comparing the runs around it.  Copies of one text count as
-one text that is repeated as a whole, so a group of copies costs no more than a
-single text, and no pairs of documents are ever formed.
+with its lowest hash.  Only runs around an anchor that occurs at several places can
+be repeated; these are compared whole, by their hashes, and those that overlap add
+up to passages of any length.  Copies of one text count as one text that is
+repeated as a whole, so a group of copies costs no more than a single text, and no
+pairs of documents are ever formed.
 """
 
 from __future__ import annotations
