@@ -149,9 +149,12 @@ def _spans(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers and places of the secrets in all documents."""
     found = find_secrets(read_table(spark, data_dir, "documents"), ["doc_id"])
     fixed = F.filter("secrets", lambda s: s["kind"] != "literal")
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]]
-    return found.select("doc_id", *counts, F.sha2(_spans(fixed), 256).alias("base_sha256"), _spans(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(_count, KINDS[:3]), F.sha2(_spans(fixed), 256).alias("base_sha256"), _spans(F.col("secrets")).alias("spans"))

@@ -1,12 +1,15 @@
 """Secret scans on credentials made up for the tests."""
 
+import hashlib
+import os
 import random
 import re
 import time
 
 import pytest
 
-from goalpath.llm.secrets import find_secrets, secrets
+from goalpath.llm.secrets import document_secrets, find_secrets, secrets
+from goalpath.storage import read_table
 
 
 def values(text):
@@ -64,3 +67,16 @@ def test_table_with_nulls_and_clashing_columns(spark):
     found = sorted(((r.doc_id, r.text, [tuple(s)[:3] for s in r.secrets]) for r in find_secrets(docs).collect()), key=str)
     assert found == [(1, None, []), (2, "", []), *[(3, rows[2][1], [("assign", 2, 17)])] * 2]
     assert find_secrets(docs.limit(0)).collect() == []
+
+
+def test_digests_of_all_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, folder, "documents").collect()}
+    rows = document_secrets(spark, folder).collect()
+    assert rows and sum(r.n_hex for r in rows)
+    for row in rows:
+        found = secrets(texts[row.doc_id])
+        fixed = [f for f in found if f[0] != "literal"]
+        joined = [",".join(f"{kind}:{start}:{end}" for kind, start, end, *_ in group) for group in (fixed, found)]
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(f[0] == kind for f in fixed) for kind in ("assign", "access", "hex")]
+        assert (row.base_sha256, row.spans) == (hashlib.sha256(joined[0].encode()).hexdigest(), joined[1])
