@@ -16,6 +16,8 @@ VISITOR = ["merchant", "uid"]
 # Per-row flags of the segment and goal predicates, evaluated on raw values.
 SEGMENT_FLAG = "_in_segment_row"
 GOAL_FLAG = "_goal_row"
+# Copies of each label in the join with events.
+COPIES = 8
 
 
 def predicate(sql_or_column: str | Column) -> Column:
@@ -82,11 +84,13 @@ def non_converters(cohort_df: DataFrame) -> DataFrame:
 def kept_events(events: DataFrame, cohort_df: DataFrame) -> DataFrame:
     """The analysed history: non-converters' rows, and converters' rows up to the goal.
 
-    Rows tied with the first goal event in time are kept; repeats stay.  The
-    join is on the visitor; a hot visitor is split by adaptive skew handling.
+    Rows tied with the first goal event in time are kept; repeats stay.  Each
+    visitor's label is joined in several copies, and the rows are dealt over
+    them by time, so a very active visitor's rows meet in no single task.
     """
-    labels = cohort_df.select(*VISITOR, "converted", "conv_time")
-    return events.join(labels, VISITOR, "inner").where(
+    labels = cohort_df.select(*VISITOR, "converted", "conv_time", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("_copy"))
+    dealt = events.withColumn("_copy", F.pmod(F.xxhash64("log_time"), F.lit(COPIES)).cast("int"))
+    return dealt.join(labels, [*VISITOR, "_copy"], "inner").drop("_copy").where(
         ~F.col("converted") | (F.col("log_time") <= F.col("conv_time"))
     )
 
@@ -108,10 +112,10 @@ def pre_conversion_events(events: DataFrame, cohort_df: DataFrame) -> DataFrame:
 def segment_events(kept: DataFrame) -> DataFrame:
     """The drill-down event set: the analysed rows without exact repeats.
 
-    Rows move by all their columns, so one very active visitor is spread over
-    many tasks.
+    Repeats go where they are first; rows then move by all their columns, so
+    one very active visitor is spread over many tasks.
     """
-    return kept.select(*EVENT_COLUMNS).repartition(*EVENT_COLUMNS).distinct()
+    return kept.select(*EVENT_COLUMNS).distinct()
 
 
 def cohort_summary(labels: DataFrame) -> DataFrame:

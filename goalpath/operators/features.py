@@ -23,11 +23,11 @@ def user_event_counts(kept: DataFrame) -> DataFrame:
     """Count analysed events per visitor and attribute combination, with the least ``hc``.
 
     ``kept`` carries ``converted``.  Attributes are normalised and cleaned
-    first; NULL is a value of its own in the grouping.  Rows move by the whole
-    grouping key, so one very active visitor is spread over many tasks.
+    first; NULL is a value of its own in the grouping.  Rows are summed where
+    they are and then move by the whole grouping key, so a very active visitor
+    is spread over many tasks.
     """
-    keys = [*VISITOR, *COUNT_FIELDS]
-    prepared = prepare_attributes(kept).select(*keys, "converted", "hc").repartition(*keys)
+    prepared = prepare_attributes(kept).select(*VISITOR, *COUNT_FIELDS, "converted", "hc")
     return prepared.groupBy(*VISITOR, "converted", *COUNT_FIELDS).agg(
         F.count(F.lit(1)).alias("cnt"),
         F.min("hc").alias("min_hc"),
@@ -174,3 +174,27 @@ def feature_exemplars(counts: DataFrame, only: DataFrame | None = None) -> DataF
     return rows.groupBy("merchant", "feature").agg(best.alias("_ex")).select(
         "merchant", "feature", "_ex.uid", "_ex.pixel_url", "_ex.attrs"
     )
+
+
+def feature_details(counts: DataFrame, only: DataFrame) -> DataFrame:
+    """Reach, first-touch mean, spread and quartiles, and an example of each feature in ``only``.
+
+    ``only`` (merchant, feature) is a top-k list and is broadcast, so the rest
+    of the expanded count table never moves.
+    """
+    rows = counts.select(
+        *VISITOR, "min_hc", F.explode(all_keys()).alias("feature"), signature_key().alias("signature"), "url", attribute_map().alias("attrs"),
+    ).join(F.broadcast(only.select("merchant", "feature")), ["merchant", "feature"], "left_semi")
+    example = F.min_by(F.struct("url", "attrs"), F.struct(F.col("signature").isNull(), F.col("signature")))
+    per_visitor = rows.groupBy(*VISITOR, "feature").agg(F.min("min_hc").alias("first_hc"), example.alias("example"))
+    return per_visitor.groupBy("merchant", "feature").agg(
+        F.count(F.lit(1)).alias("num_people_clicked"),
+        F.avg("first_hc").alias("ave_clicks"),
+        F.when(F.count("first_hc") == 1, F.lit(0.0)).otherwise(F.stddev_samp("first_hc")).alias("ave_clicks_stdev"),
+        F.percentile(F.col("first_hc"), [0.25, 0.5, 0.75]).alias("_q"),
+        F.min_by("example", "uid").alias("_ex"),
+    ).select(
+        "merchant", "feature", "num_people_clicked", "ave_clicks", "ave_clicks_stdev",
+        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
+        F.col("_ex.url").alias("pixel_url"), "_ex.attrs",
+    )

@@ -200,6 +200,41 @@ def top_features(summary: DataFrame, min_significance: float, k: int) -> DataFra
     )
 
 
+def top_by_objective(runs_scored: DataFrame, summary: DataFrame, min_significance: float, k: int) -> DataFrame:
+    """Top ``k`` significant features per merchant for each objective, with their winning threshold's metrics.
+
+    ``mcc`` ranks by absolute value, so its list equals :func:`top_features`.
+    Ties break on the feature text; a feature without a positive value for an
+    objective is absent from its list.
+    """
+    winners = F.array(*[
+        F.struct(F.lit(name).alias("objective"), F.col(f"_best_{name}.value").alias("value"), (-F.col(f"_best_{name}.neg_i")).alias("i"))
+        for name in OBJECTIVES
+    ])
+    rows = summary.where(F.col("max_significance") >= min_significance).select(*FEATURE, F.explode(winners).alias("w")).select(*FEATURE, "w.*")
+    order = Window.partitionBy("merchant", "objective").orderBy(F.col("value").desc(), F.col("feature").asc())
+    top = rows.where("i IS NOT NULL").withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    # at most k rows per merchant and objective: small enough to broadcast
+    found = runs_scored.withColumnRenamed("i_start", "i").join(F.broadcast(top.drop("value")), [*FEATURE, "i"])
+    return found.select("merchant", "objective", "rank", "feature", "i", "tp", "fp", "tn", "fn", *OBJECTIVES)
+
+
+def confusion_at(drivers: DataFrame, features: DataFrame, totals: DataFrame) -> DataFrame:
+    """Score each driver's own threshold ``i`` on other visitors.
+
+    ``features`` and ``totals`` describe those visitors; whoever lacks the
+    feature counts as 0 times.  ``drivers`` is a top-k list and is broadcast.
+    """
+    held = features.join(F.broadcast(drivers.select(*FEATURE, "i")), FEATURE).where(F.col("n") >= F.col("i")).groupBy(*FEATURE).agg(
+        F.count_if("converted").alias("tp"), F.count_if(~F.col("converted")).alias("fp"),
+    )
+    rows = drivers.join(held, FEATURE, "left").join(F.broadcast(totals), "merchant", "left")
+    count = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("tp", "fp", "converters_total", "others_total")}
+    return score(rows.select(*drivers.columns, *[c.alias(name) for name, c in count.items()]).withColumns({
+        "tn": F.col("others_total") - F.col("fp"), "fn": F.col("converters_total") - F.col("tp"),
+    }).drop("converters_total", "others_total"))
+
+
 def journey_rank(top: DataFrame, stats: DataFrame, k: int) -> DataFrame:
     """Percentile band of how early visitors first did each top feature.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from goalpath.functions.links import base_domain, host
 from goalpath.functions.text import prepare_attributes
 from goalpath.operators.drilldown import attribute_condition
 from goalpath.operators.sequence import (
@@ -185,3 +186,55 @@ def next_events_after(events: DataFrame, anchor: dict[str, object], include_url:
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "position", *fields, "pairs"
     )
+
+
+def revenue_by_source(hits: DataFrame, orders: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Visits, orders and revenue per merchant and entry source.
+
+    A visit's source is the base domain of the referrer of its first hit (the
+    lowest ``log_time``, then ``hit_id``), NULL without one.  ``orders`` comes
+    from :func:`goalpath.sources.pixel.conversion_orders`; an order counts for
+    the visit that holds its first hit, and not at all when that hit has no
+    merchant or visitor.  Hits of one visitor at one time are always in one
+    visit, so orders find theirs by an equality join.
+    """
+    known = hits.where("merchant IS NOT NULL AND uid IS NOT NULL")
+    rows = known.select("merchant", "uid", "log_time", "hit_id", "url", "referrer", F.lit(None).cast("int").alias("hc"))
+    rows = cut_lineage(sessionize(rows, gap_ms).select(*VISITOR, "log_time", "hit_id", "referrer", "visit_start"), "visit-hits")
+    sources = rows.groupBy(*VISITOR, "visit_start").agg(F.min_by(F.struct("referrer"), F.struct("log_time", "hit_id")).alias("_first"))
+    moments = orders.where("uid IS NOT NULL").groupBy(*VISITOR, F.col("first_log_time").alias("log_time")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("basket_value").alias("revenue"),
+    )
+    placed = rows.select(*VISITOR, "log_time", "visit_start").join(moments, [*VISITOR, "log_time"]).distinct().groupBy(*VISITOR, "visit_start").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
+    )
+    source = base_domain(host(F.col("_first.referrer")))
+    return sources.join(placed, [*VISITOR, "visit_start"], "left").groupBy("merchant", source.alias("source")).agg(
+        F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+    )
+
+
+def time_on_page(hits: DataFrame, marks_s: tuple[int, ...] = (5, 25, 75, 150)) -> DataFrame:
+    """Page views per merchant and page, and how many lasted until each of the time marks.
+
+    ``hits`` holds decoded pixel hits.  A hit that reports elapsed time belongs
+    to the visitor's latest view of that URL before it, in order of
+    ``(log_time, hit_id)``; a view lasted as long as the greatest time reported.
+    The page is the canonical URL where there is one.  Hits without merchant,
+    visitor or URL are left out, as are reports before any view.
+    """
+    view = (F.coalesce("etype", F.lit("")) == "pageview").cast("int")
+    place = ["merchant", "uid", "url"]
+    rows = hits.where("merchant IS NOT NULL AND uid IS NOT NULL AND url IS NOT NULL").select(
+        *place, "log_time", "hit_id", "elapsed_ms", "can_url", view.alias("_view")
+    ).where("_view = 1 OR elapsed_ms IS NOT NULL")
+    numbered = running_sum_within(cut_lineage(rows, "page-hits"), place, [F.col("log_time"), F.col("hit_id")], "_view", "_earlier")
+    number = F.col("_earlier") + F.col("_view")
+    views = numbered.withColumn("_number", number).where("_number > 0").groupBy(*place, "_number").agg(
+        F.max(F.when(F.col("_view") == 0, F.col("elapsed_ms"))).alias("_ms"),
+        F.max(F.when(F.col("_view") == 1, F.when(F.col("can_url") != "", F.col("can_url")))).alias("_canonical"),
+    )
+    return views.groupBy("merchant", F.coalesce("_canonical", "url").alias("page")).agg(
+        F.count(F.lit(1)).alias("views"), *[F.count_if(F.col("_ms") >= 1000 * s).alias(f"stayed_{s}s") for s in marks_s]
+    )

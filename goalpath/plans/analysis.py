@@ -124,7 +124,12 @@ class Analysis:
 
     @cached_property
     def histogram(self) -> DataFrame:
-        return FT.feature_counts(self.features)
+        """Visitors per class and count of each feature, materialised once.
+
+        Support, curves, significance and ranking all start from it, so the
+        count table is expanded into features only once for them.
+        """
+        return cut_lineage(FT.feature_counts(self.features), "histogram")
 
     @cached_property
     def support(self) -> DataFrame:
@@ -182,42 +187,55 @@ class Analysis:
         """(merchant, feature) of the top list: at most ``k`` per merchant, safe to broadcast."""
         return self.top.select("merchant", "feature")
 
-    # ---- side statistics of the top list ---------------------------------
-    @cached_property
-    def top_feature_rows(self) -> DataFrame:
-        return self.features.join(F.broadcast(self.top_keys), S.FEATURE, "left_semi")
+    def holdout(self, early: DataFrame) -> DataFrame:
+        """Drivers found among the ``early`` visitors alone, scored on all others of the segment.
+
+        ``early`` holds ``merchant`` and ``uid``.  ``holds`` tells whether a
+        driver is significant among the others too, in the same direction.
+        """
+        visitor = ["merchant", "uid"]
+        labelled = cut_lineage(
+            self.cohort.join(early.select(*visitor, F.lit(True).alias("_early")), visitor, "left")
+            .select(*visitor, "converted", "conv_time", F.coalesce("_early", F.lit(False)).alias("_early")), "holdout-cohort",
+        )
+        parts = {}
+        for name, side in (("early", F.col("_early")), ("late", ~F.col("_early"))):
+            cohort = labelled.where(side).drop("_early")
+            counts = self.counts.join(cohort.select(*visitor), visitor, "left_semi")
+            parts[name] = SavedAnalysis({"cohort": cohort, "counts": counts}, self.k, self.min_significance)
+        drivers = parts["early"].top.select("merchant", "rank", "feature", "i", F.col("mcc").alias("early_mcc"))
+        scored = S.confusion_at(drivers, parts["late"].features, parts["late"].totals)
+        same = F.signum("mcc") == F.signum("early_mcc")
+        return scored.select(
+            "merchant", "rank", "feature", "i", "early_mcc", "tp", "fp", "tn", "fn", "mcc", "significance",
+            ((F.col("significance") >= self.min_significance) & same).alias("holds"),
+        )
 
+    # ---- side statistics of the top list ---------------------------------
     @cached_property
     def first_touch(self) -> DataFrame:
         return FT.first_touch_stats(self.features)
 
+    @cached_property
+    def top_details(self) -> DataFrame:
+        """Reach, first-touch statistics and an example of each top feature: at most ``k`` rows per merchant.
+
+        The second and last expansion of the count table in a run.
+        """
+        return cut_lineage(FT.feature_details(self.counts, self.top_keys), "details")
+
     @cached_property
     def journey(self) -> DataFrame:
-        stats = FT.first_touch_stats(self.top_feature_rows)
-        return S.journey_rank(self.top, stats, self.k)
+        return S.journey_rank(self.top, self.top_details, self.k)
 
     @cached_property
     def drivers(self) -> DataFrame:
         """The driver table: top features with reach, journey statistics and an example."""
-        rows = self.top_feature_rows
-        side = rows.groupBy(*S.FEATURE).agg(
-            F.count(F.lit(1)).alias("num_people_clicked"),
-            F.avg("first_hc").alias("ave_clicks"),
-            F.when(F.count("first_hc") == 1, F.lit(0.0)).otherwise(F.stddev_samp("first_hc")).alias("ave_clicks_stdev"),
-            F.percentile(F.col("first_hc"), [0.25, 0.5, 0.75]).alias("_q"),
-        )
-        examples = FT.feature_exemplars(self.counts, self.top_keys)
         journey = self.journey.select(*S.FEATURE, "ave_clicks_rank")
-        out = (
-            self.top.join(side, S.FEATURE, "left")
-            .join(journey, S.FEATURE, "left")
-            .join(examples, S.FEATURE, "left")
-        )
+        out = self.top.join(self.top_details, S.FEATURE, "left").join(journey, S.FEATURE, "left")
         out = out.select(
             "merchant", "rank", "feature", *CURVE_COLUMNS, "num_people_clicked", "ave_clicks",
-            "ave_clicks_stdev",
-            F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
-            "ave_clicks_rank", "pixel_url",
+            "ave_clicks_stdev", "q25", "q50", "q75", "ave_clicks_rank", "pixel_url",
             *[F.col("attrs")[f].alias(f"_ex_{f}") for f in PREVIEW_FIELDS],
         )
         out = with_element_preview(
@@ -235,3 +253,18 @@ class Analysis:
         )
 
 
+class SavedAnalysis(Analysis):
+    """A run answered from its saved cohort, count and event tables alone.
+
+    Everything but the labels of visitors outside the segment is available:
+    drivers, curves and, with the event table, all drill-downs.
+    """
+
+    def __init__(self, tables: dict[str, DataFrame], k: int = DEFAULT_TOP_K,
+                 min_significance: float = DEFAULT_MIN_SIGNIFICANCE):
+        self.cohort = tables["cohort"]
+        self.counts = tables["counts"]
+        if "events" in tables:
+            self.segment_events = tables["events"]
+        self.k = k
+        self.min_significance = min_significance

@@ -209,7 +209,7 @@ def conversion_drivers(spark: SparkSession, data_dir: str, spec: RunSpec = EXAMP
     a = example_analysis(spark, data_dir, spec)
     who = analyst or ANALYST
     root = workspace_root(spark)
-    REP.save_analysis(_workspace_tables(a), root, who).collect()
+    REP.save_analysis(workspace_tables(a), root, who).collect()
     report = join_path(root, REP.workspace_name(who), "report")
     drivers = a.drivers.select(*DRIVER_COLUMNS)
     REP.export_report(_summary(a, spec), drivers, a.top_curves, report)
@@ -243,21 +243,25 @@ def match_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("uid", "log_time", "hc", "url", "element", "name_attr", "css_class", "element_txt")
 
 
-def match_features(spark: SparkSession, data_dir: str, max_rank: int = 20) -> DataFrame:
-    """Events and visitors matched by each of the top driver keys."""
-    a = example_analysis(spark, data_dir)
-    keys = a.top.where(F.col("rank") <= max_rank).select("merchant", "rank", "feature")
-    matched = D.match_feature_keys(a.drill_events, keys, ["merchant", "rank", "feature"])
+def matches_of_drivers(run: Analysis, drivers: DataFrame) -> DataFrame:
+    """Adds to driver rows how many analysed events and visitors their keys match."""
+    matched = D.match_feature_keys(run.drill_events, drivers.select("merchant", "rank", "feature"), ["merchant", "rank", "feature"])
     agg = matched.groupBy("merchant", "rank", "feature").agg(
-        F.count(F.lit(1)).alias("matching_events"), F.countDistinct("uid").alias("matching_users")
+        F.count(F.lit(1)).alias("_events"), F.countDistinct("uid").alias("_users")
     )
-    return keys.join(agg, ["merchant", "rank", "feature"], "left").select(
-        "rank", "feature",
-        F.coalesce("matching_events", F.lit(0)).cast("bigint").alias("matching_events"),
-        F.coalesce("matching_users", F.lit(0)).cast("bigint").alias("matching_users"),
+    return drivers.join(agg, ["merchant", "rank", "feature"], "left").select(
+        *drivers.columns,
+        F.coalesce("_events", F.lit(0)).cast("bigint").alias("matching_events"),
+        F.coalesce("_users", F.lit(0)).cast("bigint").alias("matching_users"),
     )
 
 
+def match_features(spark: SparkSession, data_dir: str, max_rank: int = 20) -> DataFrame:
+    """Events and visitors matched by each of the top driver keys."""
+    a = example_analysis(spark, data_dir)
+    return _single(matches_of_drivers(a, a.top.where(F.col("rank") <= max_rank).select("merchant", "rank", "feature")))
+
+
 def event_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks counted by page and element attributes, top 1000."""
     return D.event_breakdown(example_analysis(spark, data_dir).drill_events, CLICKS)
@@ -274,8 +278,9 @@ def recommendation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One visitor's analysed events in time order."""
-    return D.user_timeline(example_analysis(spark, data_dir).segment_events, INSPECTED_VISITOR)
+    """One visitor's analysed events in time order; other visitors' rows are never read into the run."""
+    events = visit_events(spark, data_dir).where(F.col("uid") == INSPECTED_VISITOR)
+    return D.user_timeline(C.segment_events(Analysis.from_spec(events, EXAMPLE_RUN).kept), INSPECTED_VISITOR)
 
 
 def quadrant_users_hit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +503,8 @@ def page_element_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 ANALYST = "jo.kim@ops"
 
 
-def _workspace_tables(a: Analysis) -> dict[str, DataFrame]:
+def workspace_tables(a: Analysis) -> dict[str, DataFrame]:
+    """The tables of a run that an analyst's workspace keeps."""
     return {
         "cohort": a.cohort.select("merchant", "uid", "converted", "conv_time"),
         "counts": a.counts,
@@ -508,7 +514,7 @@ def _workspace_tables(a: Analysis) -> dict[str, DataFrame]:
 
 def save_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the example run's cohort, counts and events in the analyst's workspace."""
-    return REP.save_analysis(_workspace_tables(example_analysis(spark, data_dir)), workspace_root(spark), ANALYST)
+    return REP.save_analysis(workspace_tables(example_analysis(spark, data_dir)), workspace_root(spark), ANALYST)
 
 
 def _summary(a: Analysis, spec: RunSpec) -> DataFrame:

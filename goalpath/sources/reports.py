@@ -8,8 +8,11 @@ table and one curve dataset keyed by rank.
 from __future__ import annotations
 
 import re
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,25 +49,49 @@ def workspace_name(username: str) -> str:
 
 
 def save_analysis(tables: dict[str, DataFrame], root: str, analyst: str) -> DataFrame:
-    """Write the run's tables under ``root/<workspace>/``, replacing that analyst's last run.
-
-    Returns one row per table with the rows written, read back from storage.
+    """Save the run's tables as the analyst's current run, in place of their last one.
+
+    The tables go to a new folder ``root/<workspace>/runs/<id>``; one row added
+    to ``root/<workspace>/published`` then makes all of them current at once.
+    Until that row is written, readers see the last run whole, so a crash while
+    saving changes nothing.  Folders of earlier runs stay until the storage's
+    own retention removes them.  Returns one row per table with the rows
+    written, read back from storage.
     """
     spark = next(iter(tables.values())).sparkSession
     ws = workspace_name(analyst)
-    counted = []
+    run = uuid.uuid4().hex
     for name in WORKSPACE_TABLES:
-        path = join_path(root, ws, name)
-        tables[name].write.mode("overwrite").parquet(path)
-        counted.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(ws).alias("workspace"), F.lit(name).alias("table_name"), "rows"
-            )
-        )
-    out = counted[0]
-    for df in counted[1:]:
-        out = out.unionByName(df)
-    return out
+        tables[name].write.parquet(join_path(root, ws, "runs", run, name))
+    last = _current_run(spark, root, ws)
+    version = F.lit(last["version"] + 1 if last else 1).cast("long").alias("version")
+    spark.range(1).coalesce(1).select(version, F.lit(run).alias("run")).write.mode("append").parquet(join_path(root, ws, "published"))
+    saved = open_analysis(spark, root, analyst)
+    counted = [
+        saved[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(ws).alias("workspace"), F.lit(name).alias("table_name"), "rows")
+        for name in WORKSPACE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counted)
+
+
+def _current_run(spark: SparkSession, root: str, workspace: str) -> Row | None:
+    """Version and folder of the workspace's current run, None before the first."""
+    try:
+        published = spark.read.schema("version long, run string").parquet(join_path(root, workspace, "published"))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return published.orderBy(F.col("version").desc(), F.col("run").desc()).first()
+
+
+def open_analysis(spark: SparkSession, root: str, analyst: str) -> dict[str, DataFrame]:
+    """The tables of the analyst's current run, all from one and the same save."""
+    ws = workspace_name(analyst)
+    current = _current_run(spark, root, ws)
+    if current is None:
+        raise FileNotFoundError(f"{analyst!r} has no saved run in {join_path(root, ws)}")
+    return {name: spark.read.parquet(join_path(root, ws, "runs", current["run"], name)) for name in WORKSPACE_TABLES}
 
 
 def export_report(summary: DataFrame, drivers: DataFrame, curves: DataFrame, path: str) -> DataFrame:

@@ -9,12 +9,15 @@ reason instead of failing the load.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goalpath.schema import EVENT_FIELDS
+from goalpath.storage import cut_lineage, join_path, new_run_dir, publish_files
 
 # Field order of the 22-field visit file layout.
 LAYOUT_22 = [
@@ -46,6 +49,39 @@ def unescape(field: Column) -> Column:
     return F.when(field == NULL_TOKEN, F.lit(None).cast("string")).otherwise(F.array_join(parts, "\\"))
 
 
+def escape(value: Column) -> Column:
+    """The inverse of :func:`unescape`: NULL as ``\\N``, other values on one line without tabs."""
+    text = value.cast("string")
+    for raw, written in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n")):
+        text = F.replace(text, F.lit(raw), F.lit(written))
+    return F.coalesce(text, F.lit(NULL_TOKEN))
+
+
+def format_visit_lines(events: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Adds ``file_name`` and ``line``, which :func:`load_visit_files` reads back, to event rows.
+
+    A merchant's events of one UTC day belong in one file, in the merchant's
+    layout.  Events of unknown merchants or without ``log_time`` are left out.
+    """
+    layouts = merchants.select("merchant", F.col("file_layout").cast("int").alias("_layout"))
+    rows = events.join(F.broadcast(layouts), "merchant").where(F.col("log_time").isNotNull())
+    line = F.lit(None).cast("string")
+    for width, fields in LAYOUTS.items():
+        line = F.when(F.col("_layout") == width, F.concat_ws("\t", *[escape(F.col(f)) for f in fields])).otherwise(line)
+    day = F.date_format(F.date_from_unix_date(F.floor(F.col("log_time") / 86_400_000).cast("int")), "yyyyMMdd")
+    name = F.concat(F.lit("incoming/"), F.col("merchant"), F.lit("/visits_"), day, F.lit(".tsv"))
+    return rows.withColumns({"file_name": name, "line": line}).drop("_layout").where(F.col("line").isNotNull())
+
+
+def write_visit_lines(lines: DataFrame, root: str, order: list[str]) -> None:
+    """Write each ``file_name`` of ``lines`` as one file under ``root``, its lines in the given order."""
+    spark = lines.sparkSession
+    folder = new_run_dir(spark, "visit-files")
+    placed = lines.repartition("file_name").sortWithinPartitions("file_name", *order)
+    placed.select("file_name", "line").write.partitionBy("file_name").text(folder, lineSep="\n")
+    publish_files(spark, folder, root)
+
+
 def _valid_number(field: Column, dtype: T.DataType) -> Column:
     """``\\N`` or a decimal integer that fits the column type."""
     typed = F.when(field.rlike(r"^-?[0-9]+$"), field.try_cast(dtype))
@@ -149,22 +185,29 @@ def read_visit_lines(
     # order; within one split rows keep file order, so (split start, row id)
     # orders a file's lines
     value = F.col("value")
-    raw = spark.read.text(paths).select(
+    # only a newline ends a line: other control characters are data
+    raw = spark.read.text(paths, lineSep="\n").select(
         (value if encoding == "UTF-8" else F.decode(value.cast("binary"), encoding)).alias("line"),
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    prefix = root.rstrip("/") + "/"
+    prefix = re.sub("^file:(//)?", "", root).rstrip("/") + "/"
     named = raw.withColumn(
         "file_name",
-        F.regexp_replace(F.regexp_replace(F.col("_uri"), r"^file:(//)?", ""), "^" + _regex_quote(prefix), ""),
+        F.regexp_replace(F.regexp_replace(F.col("_uri"), r"^file:(//)?", ""), "^" + re.escape(prefix), ""),
     )
     numbered = rank_within(named, ["file_name"], [F.col("_block"), F.col("_pos")], "line_no")
     return numbered.select("file_name", F.col("line_no").cast("long"), "line")
 
 
-def _regex_quote(text: str) -> str:
-    import re
+def load_visit_folder(spark: SparkSession, root: str, merchants: DataFrame, target: str, encoding: str = "UTF-8") -> DataFrame:
+    """Load all files ``root/incoming/<merchant>/<file>`` and return the event table.
 
-    return re.escape(text)
+    Rows are appended to ``target/events``, malformed lines with their reason to
+    ``target/quarantine``; lines that either already holds are skipped.
+    """
+    lines = cut_lineage(read_visit_lines(spark, join_path(root, "incoming", "*", "*"), root, encoding), "visit-lines")
+    events = join_path(target, "events")
+    append_visit_files(lines, merchants, events, join_path(target, "quarantine"))
+    return spark.read.parquet(events).select(*[c for c in LOADED_COLUMNS if c != "line_no"])

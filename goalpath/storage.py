@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,3 +81,20 @@ def cut_lineage(df: DataFrame, kind: str = "table") -> DataFrame:
     path = new_run_dir(spark, kind)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def publish_files(spark: SparkSession, folder: str, root: str) -> None:
+    """Move the only file of each ``file_name=<name>`` folder in ``folder`` to ``root/<name>``.
+
+    ``folder`` is a table just written with ``partitionBy("file_name")`` and one
+    task for each name.  Files are moved one by one; a file that is already
+    there is an error.
+    """
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    for part in fs.globStatus(path_of(join_path(folder, "file_name=*", "part-*"))) or []:
+        name = unquote(part.getPath().getParent().getName().removeprefix("file_name="))
+        target = path_of(join_path(root, name))
+        fs.mkdirs(target.getParent())
+        if not fs.rename(part.getPath(), target):
+            raise FileExistsError(f"{target} could not be written")
