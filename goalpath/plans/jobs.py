@@ -597,7 +597,8 @@ def beacon_conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- streams -----------------------------------------------------------------------
-def _run_to_end(query) -> None:
+def run_to_end(query) -> None:
+    """Wait for a stream to end, and raise what made it fail."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -608,7 +609,7 @@ def ingest_visit_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "visit-stream")
     lines = SI.table_stream(spark, data_dir, "visit_file_lines", SI.LINE_SCHEMA)
     merchants = read_table(spark, data_dir, "merchants")
-    _run_to_end(SI.ingest_visit_files(lines, merchants, join_path(run, "sink"), join_path(run, "checkpoint")))
+    run_to_end(SI.ingest_visit_files(lines, merchants, join_path(run, "sink"), join_path(run, "checkpoint")))
     return spark.read.parquet(join_path(run, "sink", "events")).select(*VF.LOADED_COLUMNS)
 
 
@@ -617,7 +618,7 @@ def ingest_pixel_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "pixel-stream")
     hits = SI.table_stream(spark, data_dir, "pixel_hits", SI.HIT_SCHEMA)
     merchants = read_table(spark, data_dir, "merchants")
-    _run_to_end(SI.ingest_pixel_hits(hits, merchants, join_path(run, "sink"), join_path(run, "checkpoint")))
+    run_to_end(SI.ingest_pixel_hits(hits, merchants, join_path(run, "sink"), join_path(run, "checkpoint")))
     return spark.read.parquet(join_path(run, "sink"))
 
 
@@ -626,7 +627,7 @@ def cohort_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "cohort-stream")
     events = SI.table_stream(spark, data_dir, "visit_events", visit_events(spark, data_dir).schema)
     sink = join_path(run, "summary")
-    _run_to_end(SC.cohort_summary_stream(events, EXAMPLE_RUN.merchant, EXAMPLE_RUN.segment, EXAMPLE_RUN.goal,
+    run_to_end(SC.cohort_summary_stream(events, EXAMPLE_RUN.merchant, EXAMPLE_RUN.segment, EXAMPLE_RUN.goal,
                                          sink, join_path(run, "checkpoint")))
     summary = SC.latest_summary(spark, sink)
     if summary is None or summary.isEmpty():
@@ -642,5 +643,5 @@ def transition_graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "graph-stream")
     events = SI.table_stream(spark, data_dir, "visit_events", visit_events(spark, data_dir).schema)
     sink = join_path(run, "graph")
-    _run_to_end(SG.transition_graph_stream(events, sink, join_path(run, "checkpoint")))
+    run_to_end(SG.transition_graph_stream(events, sink, join_path(run, "checkpoint")))
     return SG.current_graph(spark, sink)
