@@ -2,8 +2,8 @@
 
 Two sets as similar as asked share nearly all their tokens.  So a set with too
 many tokens found nowhere else has no partner and is dropped; of the others, the
-tokens found elsewhere are put in two different global orders, and partners must
-share one of the first few in each.  Within a group of sets that share a token,
+tokens found elsewhere are put in two different global orders, by rising and by
+falling hash, and partners must share one of the first few in each.  Within a group of sets that share a token,
 all are compared with the most central one first; only pairs that this leaves in
 different classes are compared too.  Before whole sets are, short sketches tell
 how many tokens two sets differ in at least, which rules out most pairs that are
@@ -101,8 +101,8 @@ def _spare(percent: int) -> Column:
     return F.floor(F.col("n") * (100 - percent) / 100).cast("int")
 
 
-def candidate_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """All texts' sets, and the sets that may have a partner with their tokens and prefixes."""
+def candidate_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All texts' sets, the sets that may have a partner with their prefixes, and the tokens of those sets."""
     described, tokens = describe_sets(texts, size, percent)
     described = cut_lineage(described, "sets")
     shared = shared_anchors(tokens).where("place = 1").groupBy("text_key").agg(F.count("*").alias("shared")).withColumnRenamed("text_key", "set_key")
@@ -122,17 +122,20 @@ def candidate_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame
     found = texts.join(some, "text_key").dropDuplicates(["set_key"])
     fields = f"set_key long, n int, tokens array<long>, sketch struct<{', '.join(f'{w}: long' for w in SKETCH)}>"
     read_again = cut_lineage(found.select("set_key", "n", "text").mapInArrow(read, fields), "tokens")
-    rows = read_again.select(F.col("set_key").alias("text_key"), F.posexplode("tokens").alias("place", "anchor"))
-    elsewhere = shared_anchors(rows.select("anchor", "text_key", "place")).groupBy("text_key").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    lone = F.col("n") - F.size("places")
-    first = F.transform("places", lambda p: F.get("tokens", p))
-    second = F.transform(F.array_sort(F.transform(first, lambda t: F.struct(F.xxhash64(t).alias("h"), t.alias("t")))), lambda x: x["t"])
+    # Prefixes lie within this many tokens of either end; of the others only the number matters.
+    reach = _spare(percent)
+    place = F.when((F.col("pos") <= reach) | (F.col("pos") >= F.col("n") - reach - 1), F.col("pos")).otherwise(-1)
+    rows = read_again.select("set_key", "n", F.posexplode("tokens").alias("pos", "anchor")).select("anchor", F.col("set_key").alias("text_key"), place.alias("place"))
+    ends = F.sort_array(F.collect_list(F.when(F.col("place") >= 0, F.struct("place", "anchor"))))
+    elsewhere = shared_anchors(rows, keep_anchor=True).groupBy(F.col("text_key").alias("set_key")).agg(F.count("*").cast("int").alias("shared"), ends.alias("ends"))
+    lone = (F.col("n") - F.col("shared")).alias("lone")
+    tokens = F.transform("ends", lambda e: e["anchor"])
     length = _spare(percent) - F.col("lone") + 1
     prefixed = (
-        read_again.join(elsewhere.withColumnRenamed("text_key", "set_key"), "set_key").withColumn("lone", lone).where(F.col("lone") <= _spare(percent))
-        .select("set_key", "n", "lone", "tokens", "sketch", F.slice(first, 1, length).alias("prefix_a"), F.slice(second, 1, length).alias("prefix_b"))
+        read_again.select("set_key", "n", "sketch").join(elsewhere, "set_key").select("set_key", "n", lone, "sketch", tokens.alias("ends")).where(F.col("lone") <= _spare(percent))
+        .select("set_key", "n", "lone", "sketch", F.slice("ends", 1, length).alias("prefix_a"), F.slice(F.reverse("ends"), 1, length).alias("prefix_b"))
     )
-    return described, cut_lineage(prefixed, "prefixes")
+    return described, cut_lineage(prefixed, "prefixes"), read_again.select("set_key", "n", "tokens")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -148,18 +151,21 @@ def _near_sketches(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * (total - apart) >= 2 * percent * total
 
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that pass the second order's filter and are similar enough."""
 
-    def attach(found: DataFrame, *columns: str) -> DataFrame:
+    def attach(found: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
         for side in ("b", "a"):
-            found = found.join(sets.select(F.col("set_key").alias(side), F.struct("n", *columns).alias(f"{side}_set")), side)
+            found = found.join(table.select(F.col("set_key").alias(side), F.struct("n", *columns).alias(f"{side}_set")), side)
         return found
 
-    # Prefixes and sketches are short and go first, so that whole sets travel only for pairs that pass.
-    passed = attach(pairs, "prefix_b", "sketch").where(_near_sketches("a_set", "b_set", percent) & F.arrays_overlap("a_set.prefix_b", "b_set.prefix_b")).select("a", "b")
+    # Prefixes and sketches are short and go first. The few pairs left are written, so that only their sets travel whole.
+    passed = attach(pairs, sets, "prefix_b", "sketch").where(_near_sketches("a_set", "b_set", percent) & F.arrays_overlap("a_set.prefix_b", "b_set.prefix_b"))
+    passed = cut_lineage(passed.select("a", "b"), "pairs")
+    needed = passed.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     common = F.size(F.array_intersect("a_set.tokens", "b_set.tokens"))
-    return attach(passed, "tokens").where((100 + percent) * common >= percent * (F.col("a_set.n") + F.col("b_set.n"))).select("a", "b")
+    whole = attach(passed, tokens.join(needed, "set_key", "left_semi"), "tokens")
+    return whole.where((100 + percent) * common >= percent * (F.col("a_set.n") + F.col("b_set.n"))).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -182,20 +188,20 @@ def components(links: DataFrame) -> DataFrame:
     return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 
-def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that connect all classes; ``sets`` comes from ``candidate_sets``."""
+def similar_sets(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that connect all classes; ``sets`` and ``tokens`` come from ``candidate_sets``."""
     groups = sets.select(F.explode("prefix_a").alias("token"), "set_key", "n", "lone")
     entry = F.struct("lone", "set_key", "n")
     centres = groups.groupBy("token").agg(F.min(entry).alias("b"), F.max("set_key").alias("most"), F.min("set_key").alias("least")).where("most > least")
     near = groups.withColumn("a", entry).join(centres, "token").where((F.col("a.set_key") != F.col("b.set_key")) & _may_link("a", "b", percent))
-    links = cut_lineage(verify(near.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct(), sets, percent), "links")
+    links = cut_lineage(verify(near.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct(), sets, tokens, percent), "links")
     labels = components(links).withColumnRenamed("node", "set_key")
     placed = groups.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
     mixed = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
     spread = placed.join(mixed, "token").join(sets.select("set_key", "sketch"), "set_key")
     rest = cut_lineage(spread.select("token", F.struct("set_key", "n", "lone", "label", "sketch").alias("a")), "rest")
     pairs = rest.join(rest.withColumnRenamed("a", "b"), "token").where((F.col("a.label") < F.col("b.label")) & _may_link("a", "b", percent) & _near_sketches("a", "b", percent))
-    more = verify(pairs.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct(), sets, percent)
+    more = verify(pairs.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct(), sets, tokens, percent)
     return links.unionByName(more)
 
 
@@ -210,8 +216,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
-    described, sets = candidate_sets(texts, size, percent)
-    labels = components(similar_sets(sets, percent)).withColumnRenamed("node", "set_key")
+    described, sets, tokens = candidate_sets(texts, size, percent)
+    labels = components(similar_sets(sets, tokens, percent)).withColumnRenamed("node", "set_key")
     known = described.select("text_key", "set_key", "n").distinct().join(labels, "set_key", "left")
     rows = docs.select("doc_id", F.xxhash64(text).alias("text_key")).join(known, "text_key").withColumn("label", F.coalesce("label", "set_key"))
     rows = cut_lineage(rows.select("doc_id", F.col("n").cast("long").alias("n_shingles"), "label"), "classes")

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from goalpath.llm import words as W
 from goalpath.storage import cut_lineage, read_table
@@ -103,32 +104,34 @@ def _starts(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def shared_anchors(found: DataFrame) -> DataFrame:
-    """Places of anchors that occur at two places or more.
+def shared_anchors(found: DataFrame, keep_anchor: bool = False) -> DataFrame:
+    """Places of anchors that occur at two places or more, with the anchor if asked for.
 
     Rows are sorted over all tasks, so an anchor in very many texts is spread over
     several.  The groups at a task's ends may go on elsewhere and are taken as
     shared; a place too many here only costs a comparison later.
     """
     order = ["anchor", "text_key", "place"]
+    names = [*order[1:], *order[:keep_anchor]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = True, None
         for batch, starts in _groups(batches, ["anchor"]):
             ends = np.append(starts[1:], batch.num_rows)
-            key, place = batch.column("text_key").to_numpy(), batch.column("place").to_numpy()
+            columns = [batch.column(c).to_numpy() for c in names]
+            key, place = columns[:2]
             other = (key[starts] != key[ends - 1]) | (place[starts] != place[ends - 1])
             if first:
                 other[0], first = True, False
             if last is not None:
                 yield last
             shared = np.repeat(other, ends - starts)
-            yield _batch(["text_key", "place"], key[shared], place[shared])
-            last = None if other[-1] else _batch(["text_key", "place"], key[starts[-1] :], place[starts[-1] :])
+            yield _batch(names, *(c[shared] for c in columns))
+            last = None if other[-1] else _batch(names, *(c[starts[-1] :] for c in columns))
         if last is not None:
             yield last
 
-    return found.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, PLACE)
+    return found.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, PLACE + ", anchor long" * keep_anchor)
 
 
 def candidate_runs(texts: DataFrame, min_words: int) -> DataFrame:
@@ -249,7 +252,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, keep: list[str]
                 pa.array([hashlib.sha256(r[2]).hexdigest() for r in results], pa.string()), pa.array([r[3].decode() for r in results], pa.string()),
             ], [*keep, *RESULT_NAMES])
 
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), RESULT])
+    schema = StructType([*(docs.schema[c] for c in keep), *StructType.fromDDL(RESULT).fields])
     return rows.select("text#", "places#", "copied#", *keep).mapInArrow(run, schema)
 
 
