@@ -26,7 +26,8 @@ from goalpath.storage import cut_lineage, read_table
 
 _TAG = re.compile(
     r"<!--(?:(?!-->).)*(?:-->|\Z)|<(script|style|noscript|template|iframe|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    # A quote begins a value only after an equals sign; any other one is part of the tag.
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -155,8 +156,9 @@ class _Blocks:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """Blocks of text in page order."""
+    """Blocks of text in page order; a tag that the page breaks off is no text."""
     blocks, at = _Blocks(), 0
+    page += ">"  # ends such a tag, so that each one is read only once
     for tag in _TAG.finditer(page):
         blocks.text(page[at : tag.start()])
         at = tag.end()
@@ -165,7 +167,7 @@ def page_blocks(page: str) -> list[Block]:
                 blocks.close(name)
             else:
                 blocks.open(name, tag[4])
-    blocks.text(page[at:])
+    blocks.text(page[at:-1])
     blocks.end_block()
     return blocks.blocks()
 
@@ -253,7 +255,7 @@ def describe_site(wrapper: Wrapper) -> Site | None:
 
     A text is the site's own if it is on most pages that have its container, in
     an article on most pages at all.  Names such as ``sidebar`` are overruled
-    where the containers that bear them hold most of the text that differs.
+    only where all text that differs is in containers that bear them.
     """
     if not wrapper or wrapper[0][4] < TEMPLATE_PAGES:
         return None
@@ -267,7 +269,12 @@ def describe_site(wrapper: Wrapper) -> Site | None:
         differing[marks] = differing.get(marks, 0) + left
     if not any(differing.values()):
         own = set()  # copies of one page: nothing tells its content from the site's text
-    return max(differing, key=lambda marks: (differing[marks], -len(marks), marks)), own
+    return _main_marks(differing), own
+
+
+def _main_marks(sizes: dict[str, int]) -> str:
+    """The marks of the containers with most text, none where any text is unmarked."""
+    return "" if sizes[""] else max(sizes, key=lambda marks: (sizes[marks], -len(marks), marks))
 
 
 def main_text(page: str | None, site: Site | None) -> str:
@@ -275,7 +282,7 @@ def main_text(page: str | None, site: Site | None) -> str:
 
     That is all text in slots of the site's wrapper.  Without one it is the text
     of ``article`` and ``main`` elements, or all text of a page that has neither.
-    On such a page the containers with most text count whatever their names say.
+    Where such a page has only containers with names like ``sidebar``, those with most text count.
     """
     blocks = [block for block in page_blocks(page or "") if block[0] != OUTSIDE]
     hinted = any(state == CONTENT and not marks for state, marks, _, _ in blocks)
@@ -292,7 +299,7 @@ def main_text(page: str | None, site: Site | None) -> str:
         sizes = {"": 0}
         for _, marks, _, text in blocks:
             sizes[marks] = sizes.get(marks, 0) + len(text)
-        main = max(sizes, key=lambda marks: (sizes[marks], -len(marks), marks))
+        main = _main_marks(sizes)
     return " ".join(text for _, marks, _, text in blocks if not marks or f"{main} ".startswith(f"{marks} "))
 
 

@@ -1,6 +1,7 @@
 """Web archives and page text on small pages made up for the tests."""
 
 import hashlib
+import time
 
 from goalpath.llm import html_text, warc
 from goalpath.storage import new_run_dir
@@ -61,3 +62,24 @@ def test_names_of_the_layout_do_not_hide_the_text(spark):
     ):
         assert html_text.main_text(page.format(1), None) == "the story 1 itself"
         assert _texts(spark, [page.format(i) for i in range(5)]) == [f"the story {i} itself" for i in range(5)]
+
+
+def test_comments_and_sidebars_longer_than_the_article(spark):
+    def page(i, aside):
+        return f"<body><h1>Story {i}</h1><article><p>Short report number {i} of the day.</p></article>{aside.format(i=i)}</body>"
+
+    asides = ["<section class='comments'><p>I read it {i} times, " + "and again " * 40 + "</p></section>", "<div class='sidebar'><p>Teaser {i} " + "of more news " * 30 + "</p></div>"]
+    rows = [(n * 10 + i, f"http://site{n}.example/{i}", page(i, aside)) for n, aside in enumerate(asides) for i in range(6)]
+    rows.append((99, "http://alone.example/", "<p>Only text.</p><div class='comments'>" + "Reply. " * 50 + "</div>"))
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(f"Short report number {i % 10} of the day." in text for i, text in found.items() if i < 99) and found[99] == "Only text."
+    assert not any(word in text for text in found.values() for word in ("again", "Teaser", "Reply"))
+
+
+def test_stray_quotes_and_broken_tags():
+    page = """<article><p><b title=it's>two</b> three</p><p>don't <a href="x"">four</a> a < b</p></article>"""
+    assert html_text.main_text(page, None) == "two three don't four a < b"
+    for broken in ("<a ", "<a b='", "<b x=\"", "<", "</", "<!--"):
+        start = time.monotonic()
+        html_text.main_text("<p>text</p>" + broken * (1_000_000 // len(broken)), None)
+        assert time.monotonic() - start < 10
