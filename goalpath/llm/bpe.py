@@ -26,7 +26,8 @@ from goalpath.storage import read_table
 #: Control characters that Python's split() takes for white space and the tokenizer doesn't.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-KEPT_PIECES = 500_000
+#: Entries of a lookup, and the longest key that is kept.
+KEPT_PIECES, KEPT_LENGTH = 500_000, 32
 
 
 def byte_symbols() -> list[str]:
@@ -37,16 +38,18 @@ def byte_symbols() -> list[str]:
 
 
 class Lookup(dict):
-    """Computes missing entries; starts anew when it has too many, so memory stays bounded."""
+    """Computes missing entries and keeps those of short keys; starts anew when it has too many, so memory stays bounded."""
 
     def __init__(self, make):
         super().__init__()
         self.make = make
 
     def __missing__(self, key):
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(key) <= KEPT_LENGTH:
+            if len(self) >= KEPT_PIECES:
+                self.clear()
+            self[key] = value
         return value
 
 

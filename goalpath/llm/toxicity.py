@@ -118,17 +118,21 @@ def disguised(words: W.Words) -> np.ndarray:
 
 #: Three or more single letters, digits or signs with anything else between them.
 _SPACED_OUT = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!+|])(?:(?:[^\w@$!+|]|_)+(?:[^\W_]|[@$!+|])){2,}(?![^\W_])")
-#: Longer runs are decoded in pieces that overlap by half, so each word of up to half the size is whole in one.
+#: Longer words and runs are decoded in pieces that overlap by half, so each word of up to half the size is whole in one.
 RUN_SIZE = 64
 
 
+def _pieces(signs: str | list[str]) -> Iterator[str | list[str]]:
+    for start in range(0, max(len(signs) - RUN_SIZE // 2, 1), RUN_SIZE // 2):
+        yield signs[start : start + RUN_SIZE]
+
+
 def spaced_out(text: str) -> Iterator[str]:
     """Runs of single characters in a lower-case text, with one space between them."""
     for match in _SPACED_OUT.finditer(text):
         signs = [c for c in match[0] if c in LEET or c.isalnum()]
         if any("a" <= c <= "z" for c in signs):
-            for start in range(0, max(len(signs) - RUN_SIZE // 2, 1), RUN_SIZE // 2):
-                yield " ".join(signs[start : start + RUN_SIZE])
+            yield from map(" ".join, _pieces(signs))
 
 
 def restored_words(texts: pa.Array, channel: Channel) -> tuple[list[str], np.ndarray]:
@@ -143,9 +147,10 @@ def restored_words(texts: pa.Array, channel: Channel) -> tuple[list[str], np.nda
     new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(row[odd][order]) != 0)
     for i in odd[order[new]]:
         word = words.data[words.starts[i] : words.ends[i]].tobytes().decode().strip(".,;:?!\"'()")
-        spellings = channel.restore(word)
-        found += spellings
-        rows += [row[i]] * len(spellings)
+        for piece in _pieces(word):
+            spellings = channel.restore(piece)
+            found += spellings
+            rows += [row[i]] * len(spellings)
     signs = W.split(texts, SINGLE)
     single = signs.ends - signs.starts == 1
     for r in np.unique(signs.rows[:-2][single[:-2] & single[1:-1] & single[2:]]):

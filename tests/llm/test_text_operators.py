@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -234,3 +235,17 @@ def test_sketches_never_differ_more_than_their_sets():
             assert apart <= len(np.setxor1d(a, b))
             assert a is not b or apart == 0
     assert sum((v ^ w).bit_count() for v, w in zip(rows[-1], rows[-2], strict=True)) > 0
+
+
+def test_a_very_long_word_is_restored_in_linear_time():
+    pick = random.Random(1)
+    text = "".join(pick.choices("abcdefgh0134579+@", k=60_000))
+    channel = toxicity.Channel(np.ones((toxicity.N_CLASSES,) * 3))
+    start = time.monotonic()
+    toxicity.text_features(pa.array([text]), channel)
+    assert time.monotonic() - start < 20 and max(map(len, channel.known)) <= 2 * toxicity.RUN_SIZE
+
+
+def test_long_pieces_are_not_kept():
+    lookup = bpe.Lookup(len)
+    assert [lookup[piece] for piece in ("ab", "字" * 2_000, "ab")] == [2, 2_000, 2] and list(lookup) == ["ab"]
