@@ -27,6 +27,8 @@ from goalpath.storage import cut_lineage, read_table
 #: Share of a set's tokens that the first filter looks at, and how many more in short sets.
 SAMPLE_SHARE, SAMPLE_MORE = 0.2, 16
 SET = "text_key long, set_key long, n int, sampled int"
+#: Most bits of the filter that picks candidates' texts before they move.
+FILTER_BITS = 1 << 26
 #: 64-bit words of a set's sketch.
 SKETCH = [f"w{i}" for i in range(16)]
 
@@ -96,6 +98,25 @@ def describe_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame,
     return texts.mapInArrow(sets, SET), texts.mapInArrow(tokens, "anchor long, text_key long, place int")
 
 
+def with_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``text_key`` is in ``keys``, and a few others.
+
+    The keys set one bit each of a filter of bounded size, so most other texts
+    are left out where they are read.  With very many keys more texts pass."""
+    size = min(FILTER_BITS, 1 << max(10, (16 * keys.count()).bit_length()))
+    place = F.pmod("text_key", F.lit(size))
+    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(text_key, {size}) % 64 AS INT))")).alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("text_key").to_numpy() & (size - 1)
+            yield batch.filter(pa.array((bits[at >> 6] >> (at & 63)) & 1 == 1))
+
+    return texts.select("text_key", "text").mapInArrow(run, "text_key long, text string")
+
+
 def _spare(percent: int) -> Column:
     """Tokens that a set may have besides those of a partner."""
     return F.floor(F.col("n") * (100 - percent) / 100).cast("int")
@@ -108,7 +129,6 @@ def candidate_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame
     shared = shared_anchors(tokens).where("place = 1").groupBy("text_key").agg(F.count("*").alias("shared")).withColumnRenamed("text_key", "set_key")
     sets = described.where("n > 0").groupBy("set_key", "n", "sampled").agg(F.min("text_key").alias("text_key"))
     some = sets.join(shared, "set_key", "left").where(F.col("sampled") - F.coalesce("shared", F.lit(0)) <= _spare(percent))
-    # Written first, the table's size is known, and Spark shuffles the texts only where it is too large to broadcast.
     some = cut_lineage(some.select("text_key", "set_key", "n"), "candidates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +139,8 @@ def candidate_sets(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame
                 ["set_key", "n", "tokens", "sketch"],
             )
 
-    found = texts.join(some, "text_key").dropDuplicates(["set_key"])
+    # Copies of a text meet in the same shuffle that the join needs.
+    found = with_keys(texts, some).groupBy("text_key").agg(F.first("text").alias("text")).join(some, "text_key")
     fields = f"set_key long, n int, tokens array<long>, sketch struct<{', '.join(f'{w}: long' for w in SKETCH)}>"
     read_again = cut_lineage(found.select("set_key", "n", "text").mapInArrow(read, fields), "tokens")
     # Prefixes lie within this many tokens of either end; of the others only the number matters.

@@ -249,3 +249,12 @@ def test_a_very_long_word_is_restored_in_linear_time():
 def test_long_pieces_are_not_kept():
     lookup = bpe.Lookup(len)
     assert [lookup[piece] for piece in ("ab", "字" * 2_000, "ab")] == [2, 2_000, 2] and list(lookup) == ["ab"]
+
+
+def test_a_filter_keeps_all_texts_asked_for(spark, monkeypatch):
+    texts = spark.range(5_000).selectExpr("xxhash64(id) AS text_key", "CAST(id AS string) AS text")
+    asked = texts.where("CAST(text AS int) % 10 = 3").select("text_key")
+    for bits, most in ((1 << 26, 900), (1 << 10, 5_000)):
+        monkeypatch.setattr(jaccard, "FILTER_BITS", bits)
+        found = {int(r.text) for r in jaccard.with_keys(texts, asked).collect()}
+        assert set(range(3, 5_000, 10)) <= found and len(found) <= most
