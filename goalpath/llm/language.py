@@ -21,7 +21,9 @@ from goalpath.storage import read_table
 LETTERS = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 #: Training documents and bytes for each language.
 TRAINING_DOCS, TRAINING_BYTES = 128, 24_000
-#: Longer words are parsed in pieces of this many bytes.
+#: Most characters that one training document gives, from any place in its text.
+DOCUMENT_CHARS = 4000
+#: Longer words are parsed in pieces of about this many bytes, cut between characters.
 PIECE = 32
 UNDETERMINED = "und"
 RESULT = "lang_pred string, score double"
@@ -112,7 +114,10 @@ def predict(texts: pa.Array, automata: Automata) -> list[pa.Array]:
     row = np.repeat(words.rows, pieces)
     number = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     starts = np.repeat(words.starts, pieces) + number * PIECE
-    ends = np.minimum(starts + PIECE, np.repeat(words.ends, pieces))
+    for _ in range(3):
+        starts -= (words.data[starts] & 0xC0 == 0x80) & (number > 0)
+    last = np.append(number[1:] == 0, True)[: len(number)]
+    ends = np.where(last, np.repeat(words.ends, pieces), np.append(starts[1:], 0)[: len(number)])
     _, first, same = np.unique(W.range_hashes(words.data, starts, ends), return_index=True, return_inverse=True)
     counts = automata.phrases(words.data, starts[first], ends[first])[same]
     total = np.column_stack([np.bincount(row, counts[:, k], len(texts)) for k in range(len(automata.languages))])
@@ -124,16 +129,23 @@ def predict(texts: pa.Array, automata: Automata) -> list[pa.Array]:
     return [pa.array(np.where(lettered & (best > 0), names, UNDETERMINED), pa.string()), pa.array(score)]
 
 
-def training_text(labelled: DataFrame, docs: int = TRAINING_DOCS, size: int = TRAINING_BYTES) -> dict[str, bytes]:
+def training_text(
+    labelled: DataFrame, docs: int = TRAINING_DOCS, size: int = TRAINING_BYTES, document_chars: int = DOCUMENT_CHARS
+) -> dict[str, bytes]:
     """At most ``size`` bytes of words for each language (column ``lang``), from up to ``docs`` documents.
 
     One document is taken from each of ``docs`` parts of a language by a hash of
-    its text, so no group of rows is ever gathered."""
+    its text, so no group of rows is ever gathered.  Each gives an equal share,
+    ``document_chars`` characters at most.  Its share begins anywhere in the text,
+    by the same hash, and goes on at the text's beginning after its end, so
+    openings that many texts have in common weigh no more than other parts."""
     order = F.xxhash64("text")
+    begin = F.pmod(F.xxhash64("text", F.lit(2)), F.greatest(F.length("text"), F.lit(1))).cast("int")
+    turned = F.concat(F.substr("text", begin + 1), F.lit(" "), F.substr("text", F.lit(1), begin))
     part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(docs))
     sample = (
         labelled.where("lang is not null and text is not null").groupBy("lang", part.alias("part"))
-        .agg(F.min_by(F.substring("text", 1, 4000), order).alias("text")).orderBy("lang", "part").collect()
+        .agg(F.min_by(F.substring(turned, 1, document_chars), order).alias("text")).orderBy("lang", "part").collect()
     )
     found: dict[str, list[bytes]] = {}
     for row in sample:
