@@ -188,10 +188,15 @@ def _best_split(binned, gradient, hessian, edges, monotone, low, high):
 def fit_quality(stats: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Trees:
     """Trees fitted on at most ``rows`` labelled documents, chosen by a hash of their id.
 
-    Without labelled documents every score is one half.
+    Without labelled documents every score is one half.  A bound on the hash
+    leaves out nearly all other rows where they are read, so that tasks send
+    little more than the sample together.
     """
     labelled = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    sample = stats.join(labelled, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows).toPandas()
+    share = min(1.0, (1.1 * rows + 100) / max(labelled.count(), 1))
+    place = F.xxhash64("doc_id")
+    near = stats.join(labelled.where(place <= min(int((share - 0.5) * 2**64), 2**63 - 1)), "doc_id")
+    sample = near.orderBy(place, "doc_id", "quality").limit(rows).toPandas()
     if sample.empty:
         return Trees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
     return fit_trees(features(sample), sample.quality.to_numpy(np.float64), MONOTONE)
