@@ -167,27 +167,27 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
     names = [*order, "repeated"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, waiting = True, None
+        first, waiting, needed = True, None, False
         for batch, starts in _groups(batches, ["hash_a", "hash_b"]):
-            if waiting is not None:
+            if needed:
                 yield waiting
             counts = np.diff(np.append(starts, batch.num_rows))
             copied = batch.column("copied").to_numpy(zero_copy_only=False)
             repeated = np.repeat((counts > 1) | np.logical_or.reduceat(copied, starts), counts)
             columns = [batch.column(c).to_numpy() for c in order]
-            # The first and last group of a task may go on in the next: one row of each is passed on for that.
+            # The first and last group of a task may go on in another: one row of each is passed on for that.
             out = repeated.copy()
             if first:
                 out[0], first = True, False
             end = len(out) - 1
             yield _batch(names, *(c[:end][out[:end]] for c in columns), repeated[:end][out[:end]])
-            waiting = _batch(names, *(c[end:] for c in columns), repeated[end:])
+            waiting, needed = _batch(names, *(c[end:] for c in columns), repeated[end:]), out[end]
         if waiting is not None:
             yield waiting
 
     schema = f"hash_a long, hash_b int, {PLACE}, repeated boolean"
     found = cut_lineage(runs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema), "runs")
-    # Few rows stand alone in their task; each is repeated if its hashes are found in another task too.
+    # At most two rows of a task stand alone; each is repeated if its hashes are found in another task too.
     alone = found.where(~F.col("repeated"))
     elsewhere = (
         found.join(F.broadcast(alone.select("hash_a", "hash_b").distinct()), ["hash_a", "hash_b"])

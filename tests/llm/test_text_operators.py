@@ -10,6 +10,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -180,6 +181,49 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(test, {}).collect()} == {"und"}
 
 
+def test_training_text_comes_from_whole_documents(spark):
+    # Every text opens with the same long notice, which says nothing about its language.
+    texts = ["notice " * 2000 + " ".join(f"w{i}x{j}" for j in range(3000)) for i in range(40)]
+    rows = spark.createDataFrame([(text, "aa") for text in texts], "text string, lang string")
+    found = language.training_text(rows, document_chars=500)["aa"]
+    assert len(found) > 10_000 and found.count(b"notice") * 7 < 0.7 * len(found)
+
+
+def test_long_words_are_cut_between_characters():
+    automata = language.Automata({"ja": " 日本語 ".encode(), "en": b" words "})
+    cuts = []
+    automata.phrases = lambda data, starts, ends: cuts.extend(bytes(data[a:b]) for a, b in zip(starts, ends, strict=True)) or np.ones((len(starts), 2), int)
+    text = "x日本語" * 40
+    language.predict(pa.array([text, None, "a b"]), automata)
+    assert all(0 < len(c) <= 35 for c in cuts)
+    assert set("".join(c.decode() for c in cuts)) == set("x日本語ab")
+
+
+def test_quality_sample_is_bounded(spark):
+    texts = [" ".join(DRAW.choices(["tree", "river", "stone", "cloud"], k=30)) for _ in range(900)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(50)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(900)], "doc_id long, quality int")
+    seen = []
+    fit, quality.fit_trees = quality.fit_trees, lambda values, wanted, *_: seen.append(len(wanted))
+    try:
+        for limit in (100, 5000):
+            quality.fit_quality(quality.document_stats(rows), labels, limit)
+    finally:
+        quality.fit_trees = fit
+    assert seen == [100, 900]
+
+
+def test_repeated_runs_are_found_across_small_batches(spark):
+    rows = spark.range(0, 60_000, 1, 4).selectExpr("id div 3 as hash_a", "0 as hash_b", "id as text_key", "1 as place", "false as copied")
+    single = spark.range(100_000, 130_000).selectExpr("id as hash_a", "0 as hash_b", "id as text_key", "1 as place", "false as copied")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        found = repeats.repeated_runs(rows.unionByName(single).select("hash_a", "hash_b", "text_key", F.col("place").cast("int"), "copied"))
+        assert sorted(r.text_key for r in found.distinct().collect()) == list(range(60_000))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     # Insults and their disguises are made up for this test.
     plain = ["".join(DRAW.choices(["ton", "mer", "lo", "si"], k=2)) for _ in range(60)]
