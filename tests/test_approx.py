@@ -4,6 +4,7 @@ import bisect
 
 from helpers import sf_dir
 
+from goalpath.operators.features import approx_feature_reach
 from goalpath.plans import jobs
 
 
@@ -16,6 +17,14 @@ def test_approx_reach_within_five_percent(spark):
         assert abs(approx[f] - n) <= 0.05 * n + 1, f
 
 
+def test_sketches_of_rare_features_are_small(spark):
+    features = spark.range(10).selectExpr("'m' AS merchant", "'f=' || id AS feature", "IF(id = 0, '', 'u') AS uid")
+    reach = approx_feature_reach(features)
+    # sketches of a fixed size would be kept in a table of fixed-size rows
+    assert "ObjectHashAggregate" in reach._jdf.queryExecution().executedPlan().toString()
+    assert [r.approx_users for r in reach.collect()] == [1] * 10
+
+
 def test_approx_quartiles_within_rank_error(spark):
     d = sf_dir("sf0.01")
     a = jobs.example_analysis(spark, d)
