@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalpath.operators import visits as V
-from goalpath.operators.sequence import global_positions
+from goalpath.operators.sequence import global_positions, sorted_with_ids
 from goalpath.schema import EVENT_SCHEMA
 
 GAP = 30 * 60 * 1000
@@ -97,3 +97,8 @@ def test_hot_visitor_spans_partitions(spark, events, many_partitions):
 
     s = sorted_with_ids(events.where("uid = 'hot'").select("uid", "log_time"), [F.col("uid"), F.col("log_time")])
     assert s.select(PID).distinct().count() >= 10
+
+
+def test_sorted_partitions_stay_small_by_default(spark):
+    rows = sorted_with_ids(spark.range(600_000), [F.col("id")])
+    assert max(r["count"] for r in rows.groupBy("_pid").count().collect()) < 400_000
