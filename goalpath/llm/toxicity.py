@@ -48,9 +48,11 @@ def character_counts(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(N_CLASSES**3, np.int64)
-        for batch in W.slices(batches):
-            codes = CLASSES[W.text_bytes(batch.column("text"))[0]]
-            total += np.bincount((codes[:-2] * N_CLASSES + codes[1:-1]) * N_CLASSES + codes[2:], minlength=len(total))
+        for batch in batches:
+            data = W.text_bytes(batch.column("text"))[0]
+            for start in range(0, len(data), W.SLICE_BYTES):
+                codes = CLASSES[data[start : start + W.SLICE_BYTES + 2]]
+                total += np.bincount((codes[:-2] * N_CLASSES + codes[1:-1]) * N_CLASSES + codes[2:], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["run", "n"])
 

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -302,3 +303,14 @@ def test_a_filter_keeps_all_texts_asked_for(spark, monkeypatch):
         monkeypatch.setattr(jaccard, "FILTER_BITS", bits)
         found = {int(r.text) for r in jaccard.with_keys(texts, asked).collect()}
         assert set(range(3, 5_000, 10)) <= found and len(found) <= most
+
+
+def test_large_batches_take_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": [f"{i} some words of a text " * 40 for i in range(8000)]})
+    words._powers.clear()
+    tracemalloc.start()
+    for part in words.slices([batch]):
+        jaccard.token_sets(part.column("text"), 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 80 << 20
