@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from goalpath.operators.sequence import rank_within, spread
 from goalpath.schema import EVENT_FIELDS
 from goalpath.storage import cut_lineage, join_path, new_run_dir, publish_files
 
@@ -131,13 +132,13 @@ def parse_visit_lines(lines: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def load_visit_files(lines: DataFrame, merchants: DataFrame) -> DataFrame:
     """Loaded rows in the canonical event schema, keyed by ``(file_name, line_no)``."""
-    parsed = parse_visit_lines(lines, merchants)
+    parsed = parse_visit_lines(spread(lines, "file_name", "line_no"), merchants)
     return parsed.where(F.col("_reason").isNull()).select(*LOADED_COLUMNS)
 
 
 def quarantined_lines(lines: DataFrame, merchants: DataFrame) -> DataFrame:
     """Lines that were not loaded, with the first failing check as ``reason``."""
-    parsed = parse_visit_lines(lines, merchants)
+    parsed = parse_visit_lines(spread(lines, "file_name", "line_no"), merchants)
     return parsed.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")
     )
@@ -149,7 +150,7 @@ def append_visit_files(lines: DataFrame, merchants: DataFrame, events_path: str,
     Lines whose ``(file_name, line_no)`` is already in the event table or in
     quarantine are skipped, so a re-delivered file adds nothing to either.
     """
-    parsed = parse_visit_lines(lines, merchants)
+    parsed = parse_visit_lines(spread(lines, "file_name", "line_no"), merchants)
     loaded = parsed.where(F.col("_reason").isNull()).select(*LOADED_COLUMNS)
     rejected = parsed.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")
@@ -179,8 +180,6 @@ def read_visit_lines(
     distributed ordered scan so a very large file is not one task.  Files that
     are not in UTF-8 need their ``encoding``, such as ``ISO-8859-1``.
     """
-    from goalpath.operators.sequence import rank_within
-
     # a file may be read as several splits packed into partitions in any
     # order; within one split rows keep file order, so (split start, row id)
     # orders a file's lines

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalpath.operators import visits as V
-from goalpath.operators.sequence import global_positions, sorted_with_ids
+from goalpath.operators.sequence import PID, assign_visits, global_positions, sorted_with_ids
+from goalpath.sources.visit_files import load_visit_files
 from goalpath.schema import EVENT_SCHEMA
 
 GAP = 30 * 60 * 1000
@@ -102,3 +103,17 @@ def test_hot_visitor_spans_partitions(spark, events, many_partitions):
 def test_sorted_partitions_stay_small_by_default(spark):
     rows = sorted_with_ids(spark.range(600_000), [F.col("id")])
     assert max(r["count"] for r in rows.groupBy("_pid").count().collect()) < 400_000
+
+
+def test_sorted_partitions_meet_in_no_task(events, many_partitions):
+    out = assign_visits(events.where("uid IS NOT NULL"), ["merchant", "uid"], GAP, [F.col("hc")])
+    met = out.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(PID).alias("n")).collect()
+    assert len(met) > 8 and all(r.n == 1 for r in met)
+
+
+def test_repeated_lines_are_removed_in_small_tasks(spark, many_partitions):
+    lines = spark.range(1000).selectExpr("'incoming/m/visits_' || id % 3 || '.tsv' AS file_name", "id AS line_no", "repeat('\\\\N\t', 21) || '\\\\N' AS line")
+    merchants = spark.createDataFrame([("m", 22)], "merchant string, file_layout int")
+    loaded = load_visit_files(lines, merchants)
+    tasks = [r["count"] for r in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 1000 and max(tasks) < 150
