@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from goalpath.functions.text import prepare_attributes
 from goalpath.operators.features import atomic_keys
+from goalpath.operators.sequence import spread
 from goalpath.schema import FEATURE_FIELDS
 
 #: Visitors that a sketch keeps, as a power of two; its standard error is about 0.8 %.
@@ -24,10 +25,12 @@ def daily_reach(events: DataFrame) -> DataFrame:
 
     Features are the atomic ``field=value`` keys of normalised attributes.  A
     visitor is reduced to one row per day and feature before sketches are built,
-    so repeated rows and very active visitors add nothing.
+    so repeated rows and very active visitors add nothing.  A visitor's day is
+    in one task, and tasks stay of one size however many events there are.
     """
     day = F.date_from_unix_date(F.floor(F.col("log_time") / 86_400_000).cast("int"))
-    rows = prepare_attributes(events.where("uid IS NOT NULL AND log_time IS NOT NULL").select("merchant", "uid", day.alias("day"), *FEATURE_FIELDS).distinct())
+    known = events.where("uid IS NOT NULL AND log_time IS NOT NULL").select("merchant", "uid", day.alias("day"), *FEATURE_FIELDS)
+    rows = prepare_attributes(spread(known, "merchant", "uid", "day").distinct())
     seen = rows.select("merchant", "day", "uid", F.explode(atomic_keys()).alias("feature")).distinct()
     return seen.groupBy("merchant", "day", "feature").agg(F.theta_sketch_agg("uid", LOG_ENTRIES).alias("visitors"))
 

@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalpath.operators import visits as V
+from goalpath.operators.reach import daily_reach
 from goalpath.operators.sequence import PID, assign_visits, global_positions, sorted_with_ids
-from goalpath.sources.visit_files import load_visit_files
 from goalpath.schema import EVENT_SCHEMA
+from goalpath.sources.visit_files import load_visit_files
 
 GAP = 30 * 60 * 1000
 
@@ -117,3 +118,8 @@ def test_repeated_lines_are_removed_in_small_tasks(spark, many_partitions):
     loaded = load_visit_files(lines, merchants)
     tasks = [r["count"] for r in loaded.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 1000 and max(tasks) < 150
+
+
+def test_daily_reach_spreads_events_before_it_counts(events, many_partitions, capsys):
+    daily_reach(events).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
