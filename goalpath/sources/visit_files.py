@@ -75,10 +75,13 @@ def format_visit_lines(events: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def write_visit_lines(lines: DataFrame, root: str, order: list[str]) -> None:
-    """Write each ``file_name`` of ``lines`` as one file under ``root``, its lines in the given order."""
+    """Write each ``file_name`` of ``lines`` as one file under ``root``, its lines in the given order.
+
+    Files are spread over more tasks the more lines there are, as a task sorts all lines that it gets.
+    """
     spark = lines.sparkSession
     folder = new_run_dir(spark, "visit-files")
-    placed = lines.repartition("file_name").sortWithinPartitions("file_name", *order)
+    placed = spread(lines, "file_name").sortWithinPartitions("file_name", *order)
     placed.select("file_name", "line").write.partitionBy("file_name").text(folder, lineSep="\n")
     publish_files(spark, folder, root)
 

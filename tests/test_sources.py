@@ -1,9 +1,13 @@
 """Visit-file lines and pixel hits parsed from small rows made up for the tests."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from goalpath.operators.sequence import ROWS_PER_PARTITION_CONF
 from goalpath.sources import pixel as PX
 from goalpath.sources import visit_files as VF
+from goalpath.storage import publish_files
 
 MERCHANTS = [("shop", "www.shop.example", "100", "UTC", 22), ("lab", "lab.example", "200", "UTC", 26)]
 MERCHANT_SCHEMA = "merchant string, site_host string, acct_id string, time_zone string, file_layout int"
@@ -127,3 +131,21 @@ def test_visit_files_in_latin_1_keep_their_accents(spark, tmp_path):
     (folder / "visits.tsv").write_bytes("\n".join(lines).encode("latin-1"))
     rows = read_visit_lines(spark, str(folder), str(tmp_path), encoding="ISO-8859-1").collect()
     assert [r.line for r in sorted(rows, key=lambda r: r.line_no)] == lines
+
+
+def test_more_lines_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    lines = spark.range(4000).selectExpr("concat('incoming/m/', id % 40, '.tsv') AS file_name", "id", "concat('line ', id) AS line")
+    tasks = set()
+
+    def publish(session, folder, root):
+        tasks.update(part.name.split("-")[1] for part in Path(folder.removeprefix("file:")).glob("*/part-*"))
+        publish_files(session, folder, root)
+
+    monkeypatch.setattr(VF, "publish_files", publish)
+    spark.conf.set(ROWS_PER_PARTITION_CONF, "200")
+    try:
+        VF.write_visit_lines(lines, str(tmp_path), ["id"])
+    finally:
+        spark.conf.unset(ROWS_PER_PARTITION_CONF)
+    assert len(tasks) > 10
+    assert (tmp_path / "incoming/m/7.tsv").read_text() == "".join(f"line {i}\n" for i in range(7, 4000, 40))
