@@ -149,3 +149,10 @@ def test_more_lines_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
         spark.conf.unset(ROWS_PER_PARTITION_CONF)
     assert len(tasks) > 10
     assert (tmp_path / "incoming/m/7.tsv").read_text() == "".join(f"line {i}\n" for i in range(7, 4000, 40))
+
+
+def test_a_query_is_split_once_for_its_cookie(spark):
+    hits = spark.createDataFrame([(1, "acct_id=1&cookie=uid%3D7%3A_uid%3D_6%3Av%3D2&cookie=uid%3D8&url")], "hit_id long, query string")
+    cookies = PX.decode_visitor_cookies(hits).where("uid IS NOT NULL AND uid <> ''")
+    assert cookies._jdf.queryExecution().optimizedPlan().toString().count("split(query") == 1
+    assert [(c.uid, c.legacy_uids, c.version) for c in cookies.collect()] == [("7", ["_6"], "2")]
