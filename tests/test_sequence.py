@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from goalpath.operators import cohort, features
 from goalpath.operators import visits as V
 from goalpath.operators.reach import daily_reach
 from goalpath.operators.sequence import PID, assign_visits, global_positions, sorted_with_ids
@@ -123,3 +124,13 @@ def test_repeated_lines_are_removed_in_small_tasks(spark, many_partitions):
 def test_daily_reach_spreads_events_before_it_counts(events, many_partitions, capsys):
     daily_reach(events).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_features_are_counted_in_tasks_of_bounded_size(events, many_partitions, capsys):
+    labelled = cohort.cohort(cohort.visitor_labels(events, "true", "false"))
+    kept = cohort.kept_events(events, labelled)
+    kept.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    features.feature_table(features.user_event_counts(events.withColumn("converted", F.lit(False)))).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert kept.count() == events.where("uid IS NOT NULL").count()
