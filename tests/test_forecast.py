@@ -47,6 +47,12 @@ def test_goal_chances_of_a_small_graph(spark):
     assert forecast.goal_chances(edges.limit(0)).count() == 0
 
 
+def test_rare_nodes_are_left_out_first(spark):
+    rows = [(i, i + 1, 0.5) for i in range(40)] + [(i, forecast.LEFT, 0.5) for i in range(40)] + [(40, forecast.REACHED, 1.0)]
+    moves, passed = forecast.without_passed_nodes(spark.createDataFrame(rows, "source long, node long, weight double"))
+    assert moves.count() == 0 and sum(p.select("source").distinct().count() for p in passed) == 41
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_goal_chances_solve_the_equations(spark, scale):
     edges = V.transition_graph(jobs.visit_events(spark, sf_dir(scale))).collect()
